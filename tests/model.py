@@ -116,3 +116,39 @@ def silver(rows: list[dict]) -> list[dict]:
         s["event_ts"] = event_ts(r["event_timestamp"])
         out.append(s)
     return out
+
+
+REQUIRED = ["event_id", "symbol", "price", "event_timestamp"]
+
+
+def _passes(conv, v) -> bool:
+    try:
+        conv(v)
+        return True
+    except (TypeError, ValueError, OverflowError):
+        return False
+
+
+def contract_errors(value: bytes | None) -> list[str]:
+    p = payload(value) or {}
+    errors = [f"Missing required field: '{f}'" for f in REQUIRED if p.get(f) is None]
+    if p.get("price") is not None and not _passes(float, p["price"]):
+        errors.append(f"Field 'price' must be numeric, got: {p['price']!r}")
+    if p.get("volume") is not None and not _passes(int, p["volume"]):
+        errors.append(f"Field 'volume' must be integer, got: {p['volume']!r}")
+    return errors
+
+
+def schema_changes(value: bytes | None) -> list[tuple[str, str]]:
+    p = payload(value)
+    if p is None:
+        return []
+    out = [("NEW_FIELD", k) for k in dict.fromkeys(p) if k not in BASELINE]
+    out += [("REMOVED_FIELD", f) for f in BASELINE if f != "event_id" and f not in p]
+    return out
+
+
+def payload_event_id(value: bytes | None):
+    p = payload(value) or {}
+    v = p.get("event_id")
+    return v if isinstance(v, str) else None
