@@ -5,9 +5,10 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _round_one_decimal(x: pd.Series) -> pd.Series:
     return x.map(lambda v: None if pd.isna(v) else round(float(v), 1)).astype("float64")
 
