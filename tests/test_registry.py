@@ -60,3 +60,18 @@ def test_latest_schema_of_an_empty_registry(spark, tmp_path):
         .write.parquet(f"{folder}/schema_versions.parquet")
     row = registry.latest_schema(spark, folder).first()
     assert (row.id, row.version, list(row.fields)) == (None, "v1", sorted(BASELINE_FIELDS))
+
+
+def test_running_total_and_last_match_plain_windows(spark):
+    from pyspark.sql import Window
+    from ticklake.operators.sequence import running_last, running_total
+    # Made-up sparse series over two groups.
+    rows = [("a", i * 7, i % 5, (i if i % 4 == 0 else None)) for i in range(60)]
+    rows += [("b", i * 3, 1, None if i < 10 else i) for i in range(20)]
+    df = spark.createDataFrame(rows, "g string, k long, v long, x long")
+    w = Window.partitionBy("g").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    exp = {(r.g, r.k): (r.c, r.l) for r in df.select(
+        "g", "k", F.sum("v").over(w).alias("c"), F.last("x", ignorenulls=True).over(w).alias("l")).collect()}
+    tot = {(r.g, r.k): r.cum_v for r in running_total(df, ["g"], "k", ["v"], bucket_bits=3).collect()}
+    last = {(r.g, r.k): r.last_x for r in running_last(df, ["g"], "k", "x", bucket_bits=3).collect()}
+    assert {k: (tot[k], last[k]) for k in exp} == exp

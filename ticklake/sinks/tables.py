@@ -1,9 +1,11 @@
 """Writers and readers of stored tables.
 
-Layers are Parquet folders. A batch write is made replay-safe by leading the partition
-columns with the batch number and writing with dynamic partition overwrite: writing a
-batch again replaces exactly that batch's partitions, so a retried micro-batch never adds
-rows twice.
+Layers are Parquet folders. A write is made replay-safe by leading the partition columns
+with its write id (the stream's micro-batch number, or a backfill's run number) and writing
+with dynamic partition overwrite: writing the same id again replaces exactly that write's
+partitions, so a retried micro-batch never adds rows twice. The id is per write, not per
+10-second window of broker time, so a backfill over days of sparse data still writes a
+handful of folders instead of one per window.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 FORMAT = "parquet"
+WRITE_ID = "_write_id"
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
