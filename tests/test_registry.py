@@ -75,3 +75,36 @@ def test_running_total_and_last_match_plain_windows(spark):
     tot = {(r.g, r.k): r.cum_v for r in running_total(df, ["g"], "k", ["v"], bucket_bits=3).collect()}
     last = {(r.g, r.k): r.last_x for r in running_last(df, ["g"], "k", "x", bucket_bits=3).collect()}
     assert {k: (tot[k], last[k]) for k in exp} == exp
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.001"])
+def test_bronze_store_jobs_match_sql(spark, tables_root, sf):
+    from ticklake.plans import bronze_store
+    folder = f"{tables_root}/{sf}"
+    for job, sql in [(bronze_store.bronze_replayed_batches, bronze_store.BRONZE_REPLAYED_BATCHES_SQL),
+                     (bronze_store.bronze_batch_counts, bronze_store.BRONZE_BATCH_COUNTS_SQL),
+                     (bronze_store.bronze_stream_overlap, bronze_store.BRONZE_STREAM_OVERLAP_SQL)]:
+        assert same_rows(spark_rows(job(spark, folder)), duck_rows(folder, sql)), job.__name__
+
+
+def test_bronze_dedupe_keeps_one_row_per_message(spark, odd_dir):
+    from ticklake.plans import bronze_store
+    got = bronze_store.bronze_dedupe_replays(spark, odd_dir)
+    n = duck_rows(odd_dir, 'SELECT count(DISTINCT ("partition", "offset")) FROM bronze_ticks')[0][0]
+    assert got.count() == n
+    exp = duck_rows(odd_dir, 'SELECT "partition", "offset", min(_ingested_at) FROM bronze_ticks GROUP BY ALL')
+    assert same_rows(spark_rows(got.select("partition", "offset", "_ingested_at")), exp)
+
+
+def test_keyed_json_round_trip(spark, odd_dir):
+    from ticklake.operators.ingest import decode_messages
+    from ticklake.plans import bronze_store
+    from ticklake.schemas import TICK_FIELD_NAMES
+    from ticklake.sources.tables import read_stored_bronze
+    stored = read_stored_bronze(spark, odd_dir)
+    msgs = bronze_store.keyed_messages(stored)
+    back = decode_messages(msgs.withColumn("timestamp", F.current_timestamp()).withColumn("offset", F.col("seq")))
+    cols = ["partition", "offset", *TICK_FIELD_NAMES]
+    assert same_rows(spark_rows(back.select(*cols).distinct()), spark_rows(stored.select(*cols).distinct()))
+    bad_keys = msgs.filter(F.col("key").isNotNull() & (F.length("key") == 0)).count()
+    assert bad_keys == 0

@@ -77,10 +77,13 @@ LAYER_PARTITIONS = {
 
 
 def read_message_files(spark: SparkSession, folder: str, glob: str = "tick_messages.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """Messages landing as Parquet files in ``folder``, read as a stream with the envelope
-    schema. Each new file matching ``glob`` is read once."""
+    schema. Each new file matching ``glob`` is read once; with ``recursive``, files in
+    sub-folders are found too."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
