@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ticklake.session import build_session
+from ticklake.session import SHARED_DIR_KEY, build_session
 
 
 def data_root() -> str:
@@ -31,8 +31,6 @@ def spark(tmp_path_factory):
     session = build_session("local[4]", app_name="ticklake-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("shared"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
+        session.conf.set(SHARED_DIR_KEY, str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()

@@ -178,7 +178,8 @@ def decoded_field_null_rates(spark: SparkSession, folder: str) -> DataFrame:
         *[F.count_if(F.col(f).isNull()).alias(f"_null_{f}") for f in TICK_FIELD_NAMES])
     per_field = agg.select("schema_version", "n_rows", F.inline(F.array(*[
         F.struct(F.lit(f).alias("field_name"), F.col(f"_null_{f}").alias("n_null")) for f in TICK_FIELD_NAMES])))
-    return per_field.withColumn("null_pct", percent(F.col("n_null"), F.col("n_rows")))
+    return per_field.select("schema_version", "field_name", "n_rows", "n_null",
+                            percent(F.col("n_null"), F.col("n_rows")).alias("null_pct"))
 
 
 def hot_symbol_batch_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,23 +32,24 @@ def build_session(master: str = "local[*]", app_name: str = "ticklake",
     return builder.getOrCreate()
 
 
+SHARED_DIR_KEY = "ticklake.sharedDir"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
     ``spark.checkpoint.dir`` when the cluster sets it. In local mode without it, a fresh
-    folder is made and registered as the checkpoint folder; on a cluster without it, the
-    job refuses to run rather than write to one machine's disk.
+    folder is made once per session and registered as the checkpoint folder; on a cluster
+    without it, the job refuses to run rather than write to one machine's disk.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext._jsc.sc().conf().get("spark.checkpoint.dir", "") or None
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(SHARED_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="ticklake-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
+    spark.conf.set(SHARED_DIR_KEY, folder)
     return folder
 
 
