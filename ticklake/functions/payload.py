@@ -42,16 +42,11 @@ def raw_payload(value: Column) -> Column:
 def raw_kind(v: Column) -> Column:
     """JSON kind of a raw value: null, string, number, boolean, object or array.
 
-    An absent key (SQL NULL) gives SQL NULL.
+    An absent key (SQL NULL) gives SQL NULL. The value's schema is inspected once.
     """
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(s == "VOID", "null")
-            .when(s == "STRING", "string")
-            .when(s == "BOOLEAN", "boolean")
-            .when(s.startswith("OBJECT"), "object")
-            .when(s.startswith("ARRAY"), "array")
-            .otherwise("number"))
+    tag = F.lower(F.regexp_extract(F.schema_of_variant(v), r"^(VOID|STRING|BOOLEAN|OBJECT|ARRAY)", 1))
+    kind = F.when(tag == "", F.lit("number")).when(tag == "void", F.lit("null")).otherwise(tag)
+    return F.when(v.isNotNull(), kind)
 
 
 def raw_text(v: Column) -> Column:

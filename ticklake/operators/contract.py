@@ -19,6 +19,7 @@ from ticklake.functions.checks import (
 from ticklake.functions.payload import (
     batch_id_of,
     is_present,
+    raw_kind,
     raw_payload,
     raw_string,
     raw_text,
@@ -42,29 +43,51 @@ def with_raw_payload(messages: DataFrame, *carry: str | Column) -> DataFrame:
                            *base, *carry)
 
 
-def missing_required(m: Column) -> Column:
+def with_checked_values(df: DataFrame) -> DataFrame:
+    """Add the views of ``_m`` that the contract checks read, each computed once.
+
+    ``_present_<f>`` for the required fields, and ``_kind_<f>`` / ``_text_<f>`` (JSON kind
+    and text) for price and volume. Every check then reads these columns, so a value's
+    schema is inspected once however many checks and messages use it.
+    """
+    m = F.col("_m")
+    cols = {f"_present_{f}": is_present(m[f]) for f in REQUIRED_FIELDS}
+    for f in ("price", "volume"):
+        cols[f"_kind_{f}"] = raw_kind(m[f])
+        cols[f"_text_{f}"] = raw_text(m[f])
+    return df.withColumns(cols)
+
+
+def missing_required() -> Column:
     """Array of ``struct(field_name, error)`` for each required field absent or null."""
-    items = [F.when(~is_present(m[name]),
+    items = [F.when(~F.col(f"_present_{name}"),
                     F.struct(F.lit(name).alias("field_name"),
                              missing_field_message(name).alias("error")))
              for name in REQUIRED_FIELDS]
     return F.filter(F.array(*items), lambda x: x.isNotNull())
 
 
-def price_error(m: Column) -> Column:
-    v = m["price"]
-    return F.when(is_present(v) & ~numeric_ok(v), type_error_message("price", "numeric", v))
+def _present(kind: Column) -> Column:
+    return kind.isNotNull() & (kind != "null")
 
 
-def volume_error(m: Column) -> Column:
-    v = m["volume"]
-    return F.when(is_present(v) & ~integer_ok(v), type_error_message("volume", "integer", v))
+def price_error() -> Column:
+    kind, text = F.col("_kind_price"), F.col("_text_price")
+    return F.when(_present(kind) & ~numeric_ok(kind, text), type_error_message("price", "numeric", kind, text))
 
 
-def contract_errors(m: Column) -> Column:
-    """All contract errors of one payload, in contract order; empty when valid."""
-    required = F.transform(missing_required(m), lambda x: x["error"])
-    return F.concat(required, F.array_compact(F.array(price_error(m), volume_error(m))))
+def volume_error() -> Column:
+    kind, text = F.col("_kind_volume"), F.col("_text_volume")
+    return F.when(_present(kind) & ~integer_ok(kind, text), type_error_message("volume", "integer", kind, text))
+
+
+def contract_errors() -> Column:
+    """All contract errors of one payload, in contract order; empty when valid.
+
+    Reads the columns added by ``with_checked_values``.
+    """
+    required = F.transform(missing_required(), lambda x: x["error"])
+    return F.concat(required, F.array_compact(F.array(price_error(), volume_error())))
 
 
 def payload_keys(m: Column) -> Column:
