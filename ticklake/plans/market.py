@@ -13,6 +13,7 @@ from ticklake.functions.numbers import percent
 from ticklake.functions.timeutil import micros_between, utc_day, utc_hour, utc_minute
 from ticklake.operators import market
 from ticklake.plans.ingest import silver
+from ticklake.session import shared_dir
 
 
 
@@ -92,13 +93,27 @@ def vwap_by_symbol_minute(spark: SparkSession, folder: str) -> DataFrame:
                  F.count(F.lit(1)).alias("n_ticks")))
 
 
-def moving_average_price(spark: SparkSession, folder: str, window: int = 20) -> DataFrame:
-    """Mean price of each tick and the up to ``window - 1`` ticks before it, per symbol."""
+def moving_average_price(spark: SparkSession, folder: str, window: int = 20,
+                         rows_per_bucket: int = 5_000_000) -> DataFrame:
+    """Mean price of each tick and the up to ``window - 1`` ticks before it, per symbol.
+
+    Rows are windowed in time buckets per symbol (see ``market.moving_average``). The bucket
+    width is sized from the data so that a bucket holds at most ``rows_per_bucket`` rows
+    even if one symbol carried every tick: the time span times ``rows_per_bucket`` over the
+    row count, between one minute and one day.
+    """
+    # The bucketed window reads these rows three times (bucket sizes, bucket tails and the
+    # rows themselves); checkpointing them to the shared folder decodes the topic once.
+    shared_dir(spark)
     s = (silver(spark, folder).filter(market.is_finite(F.col("price")))
-         .select("symbol", "partition", "offset", "event_ts", "kafka_timestamp", "price"))
+         .select("symbol", "partition", "offset", "event_ts", "kafka_timestamp", "price")
+         .checkpoint(eager=True))
+    t = F.coalesce(F.col("event_ts"), F.col("kafka_timestamp"))
+    stats = s.agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi")).first()
+    width = market.bucket_seconds(stats["n"], stats["lo"], stats["hi"], rows_per_bucket)
     order = [F.col(c) for c in market.EVENT_ORDER]
     out = market.moving_average(s, "symbol", "price", order, window,
-                                market.hour_bucket(F.col("event_ts"), F.col("kafka_timestamp")))
+                                market.time_bucket(F.col("event_ts"), F.col("kafka_timestamp"), width))
     return out.select("symbol", "partition", "offset", "event_ts", "price",
                       F.col("ma_price"), "n_in_window")
 
