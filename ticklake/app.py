@@ -1,7 +1,9 @@
 """Command-line entry point of the streaming consumer, for ``spark-submit``.
 
-    spark-submit -m ticklake.app --root s3a://bucket/ticks --landing s3a://bucket/landing
-    spark-submit --py-files ticklake.zip ticklake/app.py --root s3a://bucket/ticks --bootstrap broker:9092 --topic md.ticks.raw
+    spark-submit --py-files ticklake.zip ticklake/app.py --root s3a://bucket/ticks --landing s3a://bucket/landing
+    spark-submit --py-files ticklake.zip ticklake/app.py --root s3a://bucket/ticks \
+        --bootstrap broker:9092 --topic md.ticks.raw
+    python -m ticklake.app --root /data/ticks --landing /data/landing --available-now
 
 The consumer writes bronze, silver and dead letters under ``--root`` and checkpoints
 there. With ``--available-now`` it processes what has landed and stops; otherwise it runs
