@@ -14,7 +14,7 @@ from ticklake.operators import ingest
 from ticklake.plans.ingest import bronze, silver
 from ticklake.schemas import BRONZE_SCHEMA, REJECT_REASON, SILVER_SCHEMA, TICK_FIELD_NAMES
 from ticklake.session import job_dir
-from ticklake.sinks.tables import WRITE_ID, overwrite_table, read_table, replace_partitions
+from ticklake.sinks.tables import overwrite_table, read_table, replace_write
 from ticklake.sources.tables import STORED_BRONZE_SCHEMA, read_messages, read_stored_bronze
 
 
@@ -207,8 +207,7 @@ def bronze_partitioned_write(spark: SparkSession, folder: str, write_id: int = 0
     holds, so writing the same set again replaces it instead of adding rows.
     """
     path = f"{job_dir(spark, 'bronze')}/bronze"
-    rows = bronze(spark, folder).withColumn(WRITE_ID, F.lit(write_id).cast("long"))
-    replace_partitions(rows, path, [WRITE_ID, "exchange", "schema_version"])
+    replace_write(bronze(spark, folder), path, write_id, ["exchange", "schema_version"])
     back = read_table(spark, path, BRONZE_SCHEMA)
     return back.select("partition", "offset", "exchange", "schema_version", "symbol", "price", "_batch_id")
 
@@ -216,8 +215,7 @@ def bronze_partitioned_write(spark: SparkSession, folder: str, write_id: int = 0
 def silver_partitioned_write(spark: SparkSession, folder: str, write_id: int = 0) -> DataFrame:
     """Write silver partitioned by symbol, then read it back with its declared schema."""
     path = f"{job_dir(spark, 'silver')}/silver"
-    rows = silver(spark, folder).withColumn(WRITE_ID, F.lit(write_id).cast("long"))
-    replace_partitions(rows, path, [WRITE_ID, "symbol"])
+    replace_write(silver(spark, folder), path, write_id, ["symbol"])
     back = read_table(spark, path, SILVER_SCHEMA)
     return back.select("partition", "offset", "symbol", "price", "spread", "mid_price", "batch_id")
 

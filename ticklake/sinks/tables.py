@@ -45,6 +45,23 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
      .partitionBy(*partition_by).format(FORMAT).save(path))
 
 
+def replace_write(df: DataFrame, path: str, write_id: int, partition_by: list[str]) -> None:
+    """Write the rows of one write id into ``<path>/_write_id=<id>``, replacing that
+    folder, partitioned by ``partition_by`` inside it.
+
+    Readers of ``path`` see ``_write_id`` as a partition column. This is the same replay
+    guarantee as ``replace_partitions`` for a single write id, without Spark's staging and
+    per-partition rename pass, which costs a file operation per partition folder.
+    """
+    rows = df.drop(WRITE_ID)
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    w = rows.write.mode("overwrite").format(FORMAT)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.save(f"{path}/{WRITE_ID}={int(write_id)}")
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read.format(FORMAT)
     if schema is not None:

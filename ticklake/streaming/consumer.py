@@ -4,8 +4,8 @@ dead letters, with exactly-once tables on plain Parquet.
 How a micro-batch is written (``foreachBatch``):
 
 1. The batch is decoded once and kept in memory for the three writes.
-2. Bronze, dead letters and silver are written with the micro-batch number as the leading
-   partition (``_write_id``) and dynamic partition overwrite, so a retried micro-batch
+2. Bronze, dead letters and silver are written into a folder per micro-batch number (the
+   leading partition ``_write_id``), replacing that folder, so a retried micro-batch
    replaces its own rows instead of adding them again.
 3. A commit row for the micro-batch is written last. Readers go through
    ``committed_layer``, which keeps only rows of committed micro-batches, so a reader never
@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators import ingest
 from ticklake.schemas import BRONZE_SCHEMA, DLQ_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
-from ticklake.sinks.tables import WRITE_ID, read_table, replace_partitions, table_exists
+from ticklake.sinks.tables import WRITE_ID, read_table, replace_partitions, replace_write, table_exists
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField(WRITE_ID, T.LongType()),
@@ -69,10 +69,11 @@ class LayerPaths:
         return f"{self.root}/_checkpoint"
 
 
+# Partition columns of each layer below the leading write id.
 LAYER_PARTITIONS = {
-    "bronze": [WRITE_ID, "exchange", "schema_version"],
-    "silver": [WRITE_ID, "symbol"],
-    "dlq": [WRITE_ID],
+    "bronze": ["exchange", "schema_version"],
+    "silver": ["symbol"],
+    "dlq": [],
 }
 
 
@@ -158,12 +159,11 @@ class LayerWriter:
 
     def _write(self, spark: SparkSession, decoded: DataFrame, epoch_id: int) -> None:
         p = self.paths
-        bronze = ingest.bronze_layer(decoded).withColumn(WRITE_ID, F.lit(epoch_id).cast("long"))
-        replace_partitions(bronze, p.bronze, LAYER_PARTITIONS["bronze"])
+        replace_write(ingest.bronze_layer(decoded), p.bronze, epoch_id, LAYER_PARTITIONS["bronze"])
 
-        rejects = ingest.dead_letters(decoded).withColumn(WRITE_ID, F.lit(epoch_id).cast("long"))
+        rejects = ingest.dead_letters(decoded)
         if not rejects.isEmpty():
-            replace_partitions(rejects, p.dlq, LAYER_PARTITIONS["dlq"])
+            replace_write(rejects, p.dlq, epoch_id, LAYER_PARTITIONS["dlq"])
 
         survivors = ingest.dedupe_in_batch(ingest.valid_ticks(decoded))
         earlier = self._earlier_silver_keys(spark, decoded, epoch_id)
@@ -173,18 +173,17 @@ class LayerWriter:
                 "left_anti")
         silver = ingest.to_silver(survivors).withColumn(WRITE_ID, F.lit(epoch_id).cast("long")).persist()
         try:
-            replace_partitions(silver, p.silver, LAYER_PARTITIONS["silver"])
+            replace_write(silver, p.silver, epoch_id, LAYER_PARTITIONS["silver"])
             # Later sinks get the rows as computed: a partition path cannot tell an empty
             # symbol from a null one, the rows in memory can.
             for sink in self.on_silver:
                 sink(silver, epoch_id)
+            # Counts for the commit row: three scalars per micro-batch, from the rows in
+            # memory rather than a new listing of the written folders.
+            written = silver.count()
         finally:
             silver.unpersist()
-
-        # Counts for the commit row: two scalars per micro-batch. The silver count is read
-        # back from the partition just written rather than recomputed.
         totals = decoded.agg(F.count(F.lit(1)).alias("b"), F.count_if(~ingest.routing_rule()).alias("d")).first()
-        written = read_table(spark, p.silver).filter(F.col(WRITE_ID) == F.lit(epoch_id)).count()
         commit = spark.createDataFrame(
             [(int(epoch_id), int(totals["b"]), int(written), int(totals["d"]))],
             "_write_id long, bronze_rows long, silver_rows long, dlq_rows long",
