@@ -23,6 +23,7 @@ from ticklake.functions.payload import (
     raw_payload,
     raw_string,
     raw_text,
+    typed_payload,
 )
 from ticklake.schemas import BASELINE_FIELDS, REQUIRED_FIELDS
 
@@ -30,17 +31,20 @@ NEW_FIELD = "NEW_FIELD"
 REMOVED_FIELD = "REMOVED_FIELD"
 
 
-def with_raw_payload(messages: DataFrame, *carry: str | Column) -> DataFrame:
+def with_raw_payload(messages: DataFrame, *carry: str | Column, typed: bool = False) -> DataFrame:
     """Parse each message's payload once into ``_m`` (``map<string, variant>``).
 
-    The parse goes through a one-element ``explode`` so every later expression reads the
-    parsed map instead of re-parsing the text. Carries ``partition, offset, timestamp,
-    batch_id`` and any extra columns named in ``carry``.
+    The parse goes through a one-element ``inline`` so every later expression reads the
+    parsed map instead of re-parsing the text. With ``typed``, the typed decode is made in
+    the same step as ``_t``. Carries ``partition, offset, timestamp, batch_id`` and any
+    extra columns named in ``carry``.
     """
     base = [F.col("partition"), F.col("offset"), F.col("timestamp"),
             batch_id_of(F.col("timestamp")).alias("batch_id")]
-    return messages.select(F.explode(F.array(raw_payload(F.col("value")))).alias("_m"),
-                           *base, *carry)
+    parsed = [raw_payload(F.col("value")).alias("_m")]
+    if typed:
+        parsed.append(typed_payload(F.col("value")).alias("_t"))
+    return messages.select(F.inline(F.array(F.struct(*parsed))), *base, *carry)
 
 
 def with_checked_values(df: DataFrame) -> DataFrame:
