@@ -128,3 +128,21 @@ def test_last_price_merge_ignores_late_ticks(spark, tmp_path):
     merger(late, 1)
     rows = latest_snapshot(spark, merger.path, LAST_PRICE_SCHEMA).collect()
     assert [(r.symbol, r.last_price) for r in rows] == [("A", 2.0)]
+
+
+def test_drift_sink_from_empty_registry_equals_backfill(spark, tmp_path, small_dir):
+    from ticklake.plans import contract
+    from ticklake.sources.tables import read_messages
+    from ticklake.streaming.state import VERSIONS_STATE_SCHEMA, RegistryDrift
+    drift = RegistryDrift(str(tmp_path / "versions"), str(tmp_path / "log"))
+    drift(read_messages(spark, small_dir), 0)
+    # The seeded v1 row keeps the baseline's declared order; the replay lists fields sorted.
+    got = sorted((r.id, r.version, sorted(r.fields), r.batch_id)
+                 for r in spark.read.schema(VERSIONS_STATE_SCHEMA).parquet(drift.versions_path).collect())
+    exp = sorted((r.id, r.version, sorted(r.fields), r.batch_id)
+                 for r in contract.schema_version_backfill(spark, small_dir).collect())
+    assert got == exp
+    drift(read_messages(spark, small_dir), 0)
+    again = sorted((r.id, r.version, sorted(r.fields), r.batch_id)
+                   for r in spark.read.schema(VERSIONS_STATE_SCHEMA).parquet(drift.versions_path).collect())
+    assert again == got
