@@ -25,6 +25,7 @@ from ticklake.functions.payload import (
     raw_text,
     typed_payload,
 )
+from ticklake.operators.ingest import spread_for_parse
 from ticklake.schemas import BASELINE_FIELDS, REQUIRED_FIELDS
 
 NEW_FIELD = "NEW_FIELD"
@@ -44,7 +45,7 @@ def with_raw_payload(messages: DataFrame, *carry: str | Column, typed: bool = Fa
     parsed = [raw_payload(F.col("value")).alias("_m")]
     if typed:
         parsed.append(typed_payload(F.col("value")).alias("_t"))
-    return messages.select(F.inline(F.array(F.struct(*parsed))), *base, *carry)
+    return spread_for_parse(messages).select(F.inline(F.array(F.struct(*parsed))), *base, *carry)
 
 
 def with_checked_values(df: DataFrame) -> DataFrame:

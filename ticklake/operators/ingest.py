@@ -24,6 +24,20 @@ from ticklake.schemas import (
 ARRIVAL_ORDER = ["kafka_timestamp", "partition", "offset"]
 
 
+def spread_for_parse(messages: DataFrame) -> DataFrame:
+    """Spread messages over at least one partition per core before the JSON parse.
+
+    Parsing is the costliest step per message. A scan of a few large files, or a small
+    micro-batch, can yield fewer partitions than cores, which would parse on a few
+    threads. Such inputs are redistributed round-robin; an input that already has enough
+    partitions (any large one) is left as it is and pays no extra shuffle.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
 def decode_messages(messages: DataFrame, keep_raw: bool = True) -> DataFrame:
     """Decode broker messages into typed ticks; one row per message, none lost.
 
@@ -38,7 +52,7 @@ def decode_messages(messages: DataFrame, keep_raw: bool = True) -> DataFrame:
                batch_id_of(F.col("timestamp")).alias("batch_id")]
     if keep_raw:
         carried.append(F.col("value").alias("_raw"))
-    parsed = messages.select(F.inline(F.array(typed_payload(F.col("value")))), *carried)
+    parsed = spread_for_parse(messages).select(F.inline(F.array(typed_payload(F.col("value")))), *carried)
     return parsed.select(*TICK_FIELD_NAMES, *[c for c in DECODED_COLUMNS[len(TICK_FIELD_NAMES):]],
                          *(["_raw"] if keep_raw else []))
 
