@@ -146,3 +146,23 @@ def test_drift_sink_from_empty_registry_equals_backfill(spark, tmp_path, small_d
     again = sorted((r.id, r.version, sorted(r.fields), r.batch_id)
                    for r in spark.read.schema(VERSIONS_STATE_SCHEMA).parquet(drift.versions_path).collect())
     assert again == got
+
+
+def test_stored_batch_counts_match_the_layers(spark, tmp_path):
+    msgs = _messages()
+    src = str(tmp_path / "src")
+    paths = LayerPaths(str(tmp_path / "layers"))
+    stream = lambda: consumer.read_message_files(spark, src, glob="*.parquet", recursive=True)
+    _write_part(spark, src, "a", msgs[:1])
+    consumer.run_to_end(stream(), paths)
+    _write_part(spark, src, "b", msgs[1:])
+    consumer.run_to_end(stream(), paths)
+    report = {r.batch_id: (r.bronze_rows, r.silver_rows, r.dlq_rows)
+              for r in consumer.per_batch_report(spark, paths).collect()}
+    counted: dict = {}
+    for layer, i in (("bronze", 0), ("silver", 1), ("dlq", 2)):
+        rows = committed_layer(spark, paths, layer)
+        col = "_batch_id" if layer == "bronze" else "batch_id"
+        for r in rows.groupBy(col).count().collect():
+            counted.setdefault(r[0], [0, 0, 0])[i] = r["count"]
+    assert report == {k: tuple(v) for k, v in counted.items()}

@@ -45,17 +45,29 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
      .partitionBy(*partition_by).format(FORMAT).save(path))
 
 
-def replace_write(df: DataFrame, path: str, write_id: int, partition_by: list[str]) -> None:
+def replace_write(df: DataFrame, path: str, write_id: int, partition_by: list[str],
+                  n_rows: int | None = None, rows_per_task: int = 1_000_000) -> None:
     """Write the rows of one write id into ``<path>/_write_id=<id>``, replacing that
     folder, partitioned by ``partition_by`` inside it.
 
     Readers of ``path`` see ``_write_id`` as a partition column. This is the same replay
     guarantee as ``replace_partitions`` for a single write id, without Spark's staging and
-    per-partition rename pass, which costs a file operation per partition folder.
+    per-partition rename pass.
+
+    Rows are clustered by the partition columns so that each folder gets one file (or a
+    few). By default this is a rebalance: adaptive execution sizes the tasks and splits a
+    hot partition, such as the busiest symbol, across several tasks. When the caller knows
+    the write is small (``n_rows`` below ``rows_per_task`` per core), a hash repartition
+    over all cores is used instead; a rebalance would merge such a write into one task
+    that creates every folder in turn.
     """
     rows = df.drop(WRITE_ID)
     if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        if n_rows is not None and n_rows < rows_per_task * cores:
+            rows = rows.repartition(cores, *partition_by)
+        else:
+            rows = rows.hint("rebalance", *partition_by)
     w = rows.write.mode("overwrite").format(FORMAT)
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -64,6 +64,10 @@ class LayerPaths:
     def commits(self) -> str:
         return f"{self.root}/_commits"
 
+    @property
+    def batch_counts(self) -> str:
+        return f"{self.root}/_batch_counts"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -173,14 +177,16 @@ class LayerWriter:
                 "left_anti")
         silver = ingest.to_silver(survivors).withColumn(WRITE_ID, F.lit(epoch_id).cast("long")).persist()
         try:
-            replace_write(silver, p.silver, epoch_id, LAYER_PARTITIONS["silver"])
+            # The count sizes the write (see replace_write) and goes into the commit row.
+            written = silver.count()
+            replace_write(silver, p.silver, epoch_id, LAYER_PARTITIONS["silver"], n_rows=written)
             # Later sinks get the rows as computed: a partition path cannot tell an empty
             # symbol from a null one, the rows in memory can.
             for sink in self.on_silver:
                 sink(silver, epoch_id)
-            # Counts for the commit row: three scalars per micro-batch, from the rows in
-            # memory rather than a new listing of the written folders.
-            written = silver.count()
+            # Counts per batch window, from the rows in memory rather than a new listing
+            # of the written folders.
+            replace_write(self._batch_counts(decoded, silver), p.batch_counts, epoch_id, [])
         finally:
             silver.unpersist()
         totals = decoded.agg(F.count(F.lit(1)).alias("b"), F.count_if(~ingest.routing_rule()).alias("d")).first()
@@ -190,6 +196,17 @@ class LayerWriter:
         ).withColumn("committed_at", F.current_timestamp())
         replace_partitions(commit, p.commits, [WRITE_ID])
 
+    @staticmethod
+    def _batch_counts(decoded: DataFrame, silver: DataFrame) -> DataFrame:
+        """Rows per batch window written to each layer by this micro-batch."""
+        layers = (decoded.groupBy("batch_id")
+                  .agg(F.count(F.lit(1)).alias("bronze_rows"),
+                       F.count_if(~ingest.routing_rule()).alias("dlq_rows")))
+        kept = silver.groupBy("batch_id").agg(F.count(F.lit(1)).alias("silver_rows"))
+        return (layers.join(kept, "batch_id", "left")
+                .select("batch_id", "bronze_rows", F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"),
+                        "dlq_rows"))
+
     def _earlier_silver_keys(self, spark: SparkSession, decoded: DataFrame, epoch_id: int) -> DataFrame | None:
         """``(batch_id, event_id)`` already in silver from earlier committed micro-batches,
         for the batch windows present in this micro-batch."""
@@ -241,13 +258,24 @@ def run_to_end(messages: DataFrame, paths: LayerPaths, batch_scope: str = "broke
         raise q.exception()
 
 
+BATCH_COUNTS_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("bronze_rows", T.LongType()),
+    T.StructField("silver_rows", T.LongType()),
+    T.StructField("dlq_rows", T.LongType()),
+    T.StructField(WRITE_ID, T.LongType()),
+])
+
+
 def per_batch_report(spark: SparkSession, paths: LayerPaths) -> DataFrame:
-    """Per ``batch_id``: rows in bronze, silver and dead letters, and dropped duplicates."""
-    b = committed_layer(spark, paths, "bronze").groupBy(F.col("_batch_id").alias("batch_id")).agg(
-        F.count(F.lit(1)).alias("bronze_rows"))
-    s = committed_layer(spark, paths, "silver").groupBy("batch_id").agg(F.count(F.lit(1)).alias("silver_rows"))
-    d = committed_layer(spark, paths, "dlq").groupBy("batch_id").agg(F.count(F.lit(1)).alias("dlq_rows"))
-    out = b.join(s, "batch_id", "left").join(d, "batch_id", "left")
-    return out.select("batch_id", "bronze_rows",
-                      F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"),
-                      F.coalesce("dlq_rows", F.lit(0)).alias("dlq_rows"))
+    """Per ``batch_id``: rows in bronze, silver and dead letters over committed micro-batches.
+
+    Read from the small per-batch counts each micro-batch stores beside its layers, summed
+    when a batch window spans micro-batches.
+    """
+    if not table_exists(spark, paths.batch_counts):
+        return spark.createDataFrame([], BATCH_COUNTS_SCHEMA).drop(WRITE_ID)
+    counts = (read_table(spark, paths.batch_counts, BATCH_COUNTS_SCHEMA)
+              .join(committed_ids(spark, paths), WRITE_ID, "left_semi"))
+    return counts.groupBy("batch_id").agg(*[F.sum(c).cast("long").alias(c)
+                                            for c in ("bronze_rows", "silver_rows", "dlq_rows")])
