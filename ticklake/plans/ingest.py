@@ -12,9 +12,27 @@ from pyspark.sql import functions as F
 
 from ticklake.operators import ingest
 from ticklake.schemas import DECODED_COLUMNS
+from ticklake.session import job_dir, shared_dir
+from ticklake.sinks.tables import replace_write
 from ticklake.sources.tables import read_messages
 
 
+def store(spark: SparkSession, rows: DataFrame, table: str, partition_by: list[str]) -> DataFrame:
+    """Store ``rows`` as ``table`` under a new job folder and return the stored rows.
+
+    The rows are checkpointed once to the shared folder, so the table and the returned
+    rows hold the same values (processing times included) and the work is not redone. The
+    returned rows keep values that a partition path cannot carry, such as an empty symbol.
+    An empty set writes nothing.
+    """
+    shared_dir(spark)
+    kept = rows.checkpoint(eager=True)
+    n = kept.count()
+    if n:
+        replace_write(kept, f"{job_dir(spark, table)}/{table}", 0, partition_by, n_rows=n)
+    return kept
+
+
 def decoded(spark: SparkSession, folder: str, keep_raw: bool = False) -> DataFrame:
     return ingest.decode_messages(read_messages(spark, folder), keep_raw=keep_raw)
 
@@ -29,11 +47,17 @@ def valid_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.valid_ticks(decoded(spark, folder)).select(*DECODED_COLUMNS)
 
 
-def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded messages failing the routing rule, with reason and raw payload."""
+def rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead letter rows of the topic dump, computed without storing them."""
     return ingest.dead_letters(decoded(spark, folder, keep_raw=True))
 
 
+def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded messages failing the routing rule, with reason and raw payload; stored as
+    the dead letter table (nothing is written when there are no rejects)."""
+    return store(spark, ingest.dead_letters(decoded(spark, folder, keep_raw=True)), "dead_letters", [])
+
+
 def dedupe_in_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Valid ticks with repeated event ids dropped per micro-batch, earliest arrival kept."""
     return ingest.dedupe_in_batch(ingest.valid_ticks(decoded(spark, folder))).select(*DECODED_COLUMNS)
@@ -57,8 +81,8 @@ def silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_layer(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned silver tick set."""
-    return silver(spark, folder)
+    """The cleaned silver tick set, stored as a table partitioned by symbol."""
+    return store(spark, silver(spark, folder), "silver", ["symbol"])
 
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,8 +90,9 @@ def bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_layer(spark: SparkSession, folder: str) -> DataFrame:
-    """Every decoded message with lineage columns and raw payload."""
-    return bronze(spark, folder)
+    """Every decoded message with lineage columns and raw payload, stored as a table
+    partitioned by exchange and schema version."""
+    return store(spark, bronze(spark, folder), "bronze", ["exchange", "schema_version"])
 
 
 def volume_by_exchange(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ticklake.operators import monitor
 from ticklake.plans import contract as contract_plans
-from ticklake.plans.ingest import dead_letters, decoded, silver
+from ticklake.plans.ingest import decoded, rejects, silver
 from ticklake.plans.market import last_price_by_symbol
 from ticklake.plans.ingest import volume_by_exchange
 
@@ -57,14 +57,14 @@ def recent_silver(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
 
 def recent_rejects(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The latest dead letters with the monitor's display columns, oldest first."""
-    d = dead_letters(spark, folder)
+    d = rejects(spark, folder)
     shown = monitor.existing_columns(d, monitor.reject_panel_columns())
     return monitor.latest_rows(d, n).select("partition", "offset", *shown)
 
 
 def recent_schema_changes(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
     """The newest evolution log rows, newest batch first."""
-    log = contract_plans.evolution_log_rows(spark, folder)
+    log = contract_plans.evolution_log(spark, folder)
     return (log.orderBy(F.col("batch_id").desc(), F.col("change_type").asc_nulls_first(),
                         F.col("field_name").asc_nulls_first(), F.col("event_id").asc_nulls_first())
             .limit(n).select("batch_id", "change_type", "field_name", "event_id", "n_events"))

@@ -14,7 +14,7 @@ from ticklake.functions.numbers import percent
 from ticklake.functions.payload import raw_payload
 from ticklake.functions.timeutil import micros_between, utc_day, utc_hour
 from ticklake.operators.ingest import routing_rule
-from ticklake.plans.ingest import dead_letters, decoded, silver
+from ticklake.plans.ingest import decoded, rejects, silver
 from ticklake.schemas import TICK_FIELD_NAMES
 from ticklake.sources.tables import read_messages
 
@@ -155,7 +155,7 @@ def schema_version_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def dead_letter_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Dead letters by the first reason the routing rule failed."""
-    dlq = dead_letters(spark, folder)
+    dlq = rejects(spark, folder)
     no_payload = raw_payload(F.col("_raw")).isNull()
     cause = (F.when(no_payload, "no_payload").when(F.col("symbol").isNull(), "null_symbol")
              .when(F.col("price").isNull(), "null_price").otherwise("non_positive_price"))
