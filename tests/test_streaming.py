@@ -7,7 +7,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from ticklake.plans import ingest
 from ticklake.schemas import MESSAGE_SCHEMA
