@@ -42,6 +42,15 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+BATCH_COUNTS_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("bronze_rows", T.LongType()),
+    T.StructField("silver_rows", T.LongType()),
+    T.StructField("dlq_rows", T.LongType()),
+    T.StructField(WRITE_ID, T.LongType()),
+])
+
+
 @dataclass(frozen=True)
 class LayerPaths:
     """Locations of the layers written by one consumer, under one root folder."""
@@ -209,14 +218,28 @@ class LayerWriter:
 
     def _earlier_silver_keys(self, spark: SparkSession, decoded: DataFrame, epoch_id: int) -> DataFrame | None:
         """``(batch_id, event_id)`` already in silver from earlier committed micro-batches,
-        for the batch windows present in this micro-batch."""
-        if self.batch_scope == "trigger" or not table_exists(spark, self.paths.silver):
+        for the batch windows present in this micro-batch.
+
+        The per-batch counts name the earlier micro-batches that wrote silver rows for
+        these windows (normally none, or the one before), and only their folders are read,
+        so the cost does not grow with the age of the table.
+        """
+        p = self.paths
+        if self.batch_scope == "trigger" or not table_exists(spark, p.batch_counts):
+            return None
+        windows = decoded.select("batch_id").distinct()
+        touched = (read_table(spark, p.batch_counts, BATCH_COUNTS_SCHEMA)
+                   .filter((F.col(WRITE_ID) < F.lit(epoch_id)) & (F.col("silver_rows") > 0))
+                   .join(committed_ids(spark, p), WRITE_ID, "left_semi")
+                   .join(windows, "batch_id", "left_semi")
+                   .select(WRITE_ID).distinct())
+        earlier_ids = sorted(int(r[0]) for r in touched.collect())
+        if not earlier_ids:
             return None
-        windows = decoded.select(F.col("batch_id").alias("_eb")).distinct()
-        earlier = (committed_layer(spark, self.paths, "silver")
-                   .filter(F.col(WRITE_ID) < F.lit(epoch_id))
+        folders = [f"{p.silver}/{WRITE_ID}={i}" for i in earlier_ids]
+        earlier = (spark.read.format("parquet").option("basePath", p.silver).load(*folders)
                    .select(F.col("batch_id").alias("_eb"), F.col("event_id").alias("_ee")))
-        return earlier.join(windows, "_eb", "left_semi").distinct()
+        return earlier.join(windows.select(F.col("batch_id").alias("_eb")), "_eb", "left_semi").distinct()
 
 
 def has_rows(spark: SparkSession, path: str) -> bool:
@@ -258,13 +281,6 @@ def run_to_end(messages: DataFrame, paths: LayerPaths, batch_scope: str = "broke
         raise q.exception()
 
 
-BATCH_COUNTS_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("bronze_rows", T.LongType()),
-    T.StructField("silver_rows", T.LongType()),
-    T.StructField("dlq_rows", T.LongType()),
-    T.StructField(WRITE_ID, T.LongType()),
-])
 
 
 def per_batch_report(spark: SparkSession, paths: LayerPaths) -> DataFrame:
