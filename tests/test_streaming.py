@@ -165,3 +165,17 @@ def test_stored_batch_counts_match_the_layers(spark, tmp_path):
         for r in rows.groupBy(col).count().collect():
             counted.setdefault(r[0], [0, 0, 0])[i] = r["count"]
     assert report == {k: tuple(v) for k, v in counted.items()}
+
+
+def test_rewriting_a_write_id_replaces_it(spark, tmp_path):
+    from ticklake.sinks.tables import replace_write
+    # Rows made up for the test, including an empty symbol.
+    rows = spark.createDataFrame([("A", 1), ("", 2), ("a", 3)], "symbol string, v long")
+    path = str(tmp_path / "t")
+    replace_write(rows, path, 0, ["symbol"], n_rows=3)
+    replace_write(rows, path, 1, ["symbol"])
+    replace_write(rows, path, 0, ["symbol"], n_rows=3)
+    back = spark.read.parquet(path)
+    assert back.count() == 6
+    got = sorted(((r.symbol, r.v) for r in back.filter("_write_id = 0").collect()), key=repr)
+    assert got == sorted([(None, 2), ("A", 1), ("a", 3)], key=repr)
