@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ticklake.llm.workers import map_batches
+
+NODES_IN_MEMORY = 1_000_000
+
 
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, which cuts its lineage for good."""
@@ -18,25 +25,52 @@ def _to_smallest(edges: DataFrame, key: str) -> DataFrame:
     return edges.join(smallest, key)
 
 
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The task's edges as stars around the smallest node that it can reach, a bounded number at a time."""
+    head: dict[int, int] = {}
+
+    def find(node: int) -> int:
+        while (up := head.setdefault(node, node)) != node:
+            head[node] = head[up]
+            node = head[node]
+        return node
+
+    def stars() -> pa.RecordBatch:
+        nodes = [n for n in head if find(n) != n]
+        return pa.record_batch({"node": pa.array(nodes, pa.int64()), "other": pa.array([find(n) for n in nodes], pa.int64())})
+
+    for batch in batches:
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+            a, b = find(a), find(b)
+            if a != b:
+                head[max(a, b)] = min(a, b)
+        if len(head) > NODES_IN_MEMORY:
+            yield stars()
+            head.clear()
+    yield stars()
+
+
 def connected_components(edges: DataFrame, path: str) -> DataFrame:
     """``node, component`` for every node of ``edges`` (columns ``a, b``); the component is its smallest node.
 
     Each round points every node's larger neighbours, then its smaller ones, at the smallest
     node around it, until all edges point at component heads. A chain of n nodes takes about
     log n rounds. Rounds aggregate and join by node, so a node with very many edges is split
-    like any skewed join key. Tables of the rounds go under ``path``.
+    like any skewed join key. Tables of the rounds go under ``path``. Edges from a node to
+    itself are ignored.
     """
-    links = stored(edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct(), f"{path}/0")
-    seen, turn = None, 0
+    links, seen, turn = map_batches(edges.select("a", "b"), _contracted, "node long, other long"), None, 0
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if state == seen or state[0] == 0:
+        state = Observation()
+        links = links.observe(state, F.count("*").alias("edges"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)")).alias("mark"))
+        links = stored(links, f"{path}/{turn}")
+        if state.get == seen or not state.get["edges"]:
             return links.select("node", F.col("other").alias("component")).union(
                 links.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct())
-        seen, turn = state, turn + 1
-        both = links.union(links.select("other", "node"))
-        large = _to_smallest(both, "node").where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
+        seen, turn = state.get, turn + 1
+        large = _to_smallest(links.union(links.select("other", "node")), "node").where("other > node")
+        large = large.select(F.col("other").alias("node"), F.col("least").alias("other"))
         small = _to_smallest(large, "node")
         small = small.select(F.col("other").alias("node"), F.col("least").alias("other")).union(
             small.select("node", F.col("least").alias("other")))
-        links = stored(small.where("node != other").distinct(), f"{path}/{turn}")
+        links = small.where("node != other").distinct()

@@ -29,7 +29,7 @@ BAND_BINS, BANDS = 5, 32
 BINS = BAND_BINS * BANDS
 #: Equal bins below which a pair is not checked: the threshold less four standard deviations.
 LIKELY_BINS = int(BINS * (LINK_PERCENT / 100 - 4 * (0.75 * 0.25 / BINS) ** 0.5))
-CELL_MEMBERS = 1024
+CELL_BYTES = 8 << 20
 
 _ROUND_BITS, _VALUE_BITS = np.uint64(9), np.uint64(47)
 _BIN_STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(56)
@@ -115,38 +115,40 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": pa.array([a[i] for i in keep], pa.int64()), "b": pa.array([b[i] for i in keep], pa.int64())})
 
 
-def _apart(best_only: bool):
-    """Likely pairs of members with different labels, for rows sorted by cell."""
-
-    def pairs(rows: list[tuple]) -> Iterator[tuple[int, int]]:
-        _, nodes, labels, others, bins = zip(*rows)
-        nodes, labels, bins = np.array(nodes), np.array(labels), np.frombuffer(b"".join(bins), np.uint8).reshape(-1, BINS)
-        for i in np.flatnonzero(others):
-            equal = (bins == bins[i]).sum(axis=1)
-            near = np.flatnonzero((equal >= LIKELY_BINS) & (labels != labels[i]))
-            if best_only and len(near):
-                near = near[np.lexsort((-equal[near], labels[near]))]
-                near = near[np.concatenate([[True], np.diff(labels[near]) != 0])]
-            for j in near:
-                yield min(nodes[i], nodes[j]), max(nodes[i], nodes[j])
+def _links_across(rows: list[tuple]) -> Iterator[tuple[int, int]]:
+    """One confirmed link from each member outside the main component to each other component of its cell."""
+    _, nodes, labels, others, bins, sets = zip(*rows)
+    nodes, labels, bins = np.array(nodes), np.array(labels), np.frombuffer(b"".join(bins), np.uint8).reshape(-1, BINS)
+    sets = [np.frombuffer(s, np.uint64) for s in sets]
+    sizes = np.array([len(s) for s in sets])
+    for i in np.flatnonzero(others):
+        near = np.flatnonzero(((bins == bins[i]).sum(axis=1) >= LIKELY_BINS) & (labels != labels[i]))
+        if not len(near):
+            continue
+        united = np.concatenate([sets[j] for j in near])
+        found = sets[i][np.minimum(np.searchsorted(sets[i], united), sizes[i] - 1)] == united
+        common = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+        near = near[100 * common >= LINK_PERCENT * (sizes[near] + sizes[i] - common)]
+        for j in near[np.unique(labels[near], return_index=True)[1]]:
+            yield int(nodes[i]), int(nodes[j])
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
 
-        def out() -> pa.RecordBatch:
-            found = list(set(pairs(held))) if len(held) > 1 else []
-            return pa.record_batch({"a": pa.array([p[0] for p in found], pa.int64()), "b": pa.array([p[1] for p in found], pa.int64())})
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links found in each cell. Rows come sorted by cell."""
+    held: list[tuple] = []
 
-        for columns in row_slices(batches):
-            for row in zip(*columns):
-                if held and held[-1][0] != row[0]:
-                    yield out()
-                    held = []
-                held.append(row)
-        if held:
-            yield out()
+    def out() -> pa.RecordBatch:
+        found = list(_links_across(held))
+        return pa.record_batch({"a": pa.array([p[0] for p in found], pa.int64()), "b": pa.array([p[1] for p in found], pa.int64())})
 
-    return find
+    for columns in row_slices(batches):
+        for row in zip(*columns):
+            if held and held[-1][0] != row[0]:
+                yield out()
+                held = []
+            held.append(row)
+    if held:
+        yield out()
 
 
 class _Search:
@@ -173,28 +175,27 @@ class _Search:
         both = pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b")
         return stored(map_batches(both, _linked, "a long, b long"), f"{self.path}/{name}")
 
-    def still_apart(self, components: DataFrame, best_only: bool) -> DataFrame:
-        """Likely pairs in buckets of three or more whose members are not all in one component."""
+    def links_across(self, components: DataFrame) -> DataFrame:
+        """Confirmed links in buckets of three or more whose members are not all in one component."""
         label = F.coalesce("component", "node").alias("label")
-        members = self.members.where("size > 2").join(components, "node", "left").select("bucket", "node", label)
-        counts = members.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket")
+        members = self.members.where("size > 2").join(components, "node", "left").join(self.sets.select("node", F.length("shingles").alias("bytes")), "node")
+        members = members.select("bucket", "node", label, "bytes")
+        counts = members.groupBy("bucket", "label").agg(F.sum("bytes").alias("n")).groupBy("bucket")
         counts = counts.agg(F.sum("n").alias("total"), F.max(F.struct("n", "label")).alias("main")).where("total > main.n")
         # Cells: a slice of the bucket's main component with a slice of the others, and others with others.
-        slices = lambda n: F.greatest(F.ceil(n / CELL_MEMBERS), F.lit(1)).cast("int")
+        slices = lambda n: F.greatest(F.ceil(n / CELL_BYTES), F.lit(1)).cast("int")
         other = F.col("label") != F.col("main.label")
         main_slices, other_slices = slices(F.col("main.n")), slices(F.col("total") - F.col("main.n"))
         own = F.pmod(F.xxhash64("node"), F.when(other, other_slices).otherwise(main_slices)).cast("int")
         span = lambda n: F.sequence(F.lit(0), n - 1)
         cell = lambda kind, a, b: F.struct(F.lit(kind).alias("kind"), a.alias("x"), b.alias("y"))
-        cells = F.when(other, F.concat(
-            F.transform(span(main_slices), lambda i: cell(0, i, F.col("own"))),
-            F.transform(span(other_slices), lambda i: cell(1, F.least(i, F.col("own")), F.greatest(i, F.col("own")))),
-        )).otherwise(F.transform(span(other_slices), lambda i: cell(0, F.col("own"), i)))
+        with_main = F.transform(span(main_slices), lambda i: cell(0, i, F.col("own")))
+        with_others = F.transform(F.filter(span(other_slices), lambda i: (other_slices > 1)), lambda i: cell(1, F.least(i, F.col("own")), F.greatest(i, F.col("own"))))
+        cells = F.when(other, F.concat(with_main, with_others)).otherwise(F.transform(span(other_slices), lambda i: cell(0, F.col("own"), i)))
         rows = members.join(counts, "bucket").withColumn("own", own).select("bucket", "node", "label", other.alias("other"), F.explode(cells).alias("cell"))
         rows = rows.select(F.xxhash64("bucket", "cell").alias("cell"), "node", "label", "other")
-        rows = rows.join(self.nodes.select("node", "bins"), "node").select("cell", "node", "label", "other", "bins")
-        rows = rows.repartition("cell").sortWithinPartitions("cell")
-        return map_batches(rows, _apart(best_only), "a long, b long").distinct()
+        rows = rows.join(self.nodes.select("node", "bins"), "node").join(self.sets, "node").select("cell", "node", "label", "other", "bins", "shingles")
+        return stored(map_batches(rows.repartition("cell").sortWithinPartitions("cell"), _cells, "a long, b long"), f"{self.path}/links_across")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -216,12 +217,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     search = _Search(documents, nodes, path)
     links = search.confirm(search.hub_pairs, "links")
     components = connected_components(links, f"{path}/components")
-    for name in ("best", "all"):
-        more = search.confirm(search.still_apart(components, best_only=name == "best"), f"links_{name}")
-        if more.isEmpty():
-            continue
-        links = links.union(more)
-        components = connected_components(links, f"{path}/components_{name}")
+    across = search.links_across(components)
+    if not across.isEmpty():
+        components = connected_components(links.union(across), f"{path}/components_across")
     labels = classes.join(components, "node", "left").select("high", "low", F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return sketched.select("doc_id", "n_shingles", "high", "low").join(labels, ["high", "low"], "left").select(
