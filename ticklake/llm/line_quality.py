@@ -11,11 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.llm.samples import fit_logistic, fold, labelled_sample
-from ticklake.llm.text import read_table, row_slices, text_bytes
+from ticklake.llm.text import ROWS_AT_ONCE, read_table, row_slices, text_bytes
 from ticklake.llm.workers import map_batches
 
 SAMPLE_PER_CLASS = 1500
@@ -130,6 +131,13 @@ def fit_quality(sample: list[tuple[int, bytes, int]], good_share: float) -> Line
     return field
 
 
+def _fitted(documents: DataFrame, labels: DataFrame) -> Broadcast:
+    training = fold(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD
+    sample = labelled_sample(documents, labels, "quality", training, SAMPLE_PER_CLASS)
+    share = labels.where(training).agg(F.avg("quality")).first()[0]
+    return documents.sparkSession.sparkContext.broadcast(fit_quality(sample, 0.5 if share is None else share))
+
+
 def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every document row.
 
@@ -138,10 +146,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``GOOD_SCORE``. A null or empty text is scored as one blank line, a null ``doc_id`` is not
     held out, and without any labels all scores are 0.5.
     """
-    training = fold(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD
-    sample = labelled_sample(documents, labels, "quality", training, SAMPLE_PER_CLASS)
-    share = labels.where(training).agg(F.avg("quality")).first()[0]
-    field = documents.sparkSession.sparkContext.broadcast(fit_quality(sample, 0.5 if share is None else share))
+    field = _fitted(documents, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, held_out, texts in row_slices(batches):
@@ -153,6 +158,20 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return map_batches(documents.select("doc_id", held_out, text_bytes()), score, "doc_id long, held_out boolean, score double, predicted int")
 
 
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The document rows that score at least ``GOOD_SCORE``, all columns kept. Without any labels, all rows."""
+    field = _fitted(documents, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                texts = part.column(part.schema.get_field_index("text")).cast(pa.binary()).to_pylist()
+                yield part.filter(pa.array(field.value.score(texts) >= GOOD_SCORE))
+
+    return map_batches(documents, keep, documents.schema) if field.value.weights.any() else documents
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document of ``folder``."""
     return quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -92,9 +92,9 @@ def text_bytes(column: str | Column = "text") -> Column:
     return (F.col(column) if isinstance(column, str) else column).cast("binary")
 
 
-def row_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, ...]]:
+def row_slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[tuple[list, ...]]:
     """The columns of each batch as Python lists, a bounded number of rows at a time."""
     for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            part = batch.slice(at, ROWS_AT_ONCE)
+        for at in range(0, batch.num_rows, rows):
+            part = batch.slice(at, rows)
             yield tuple(column.to_pylist() for column in part.columns)

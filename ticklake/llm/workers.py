@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 import ticklake
 
@@ -37,7 +38,7 @@ def ship_package(context: SparkContext) -> None:
     _shipped.add(context.applicationId)
 
 
-def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` with this package present on the workers."""
     ship_package(df.sparkSession.sparkContext)
     return df.mapInArrow(function, schema)
