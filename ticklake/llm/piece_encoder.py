@@ -41,15 +41,22 @@ class PieceEncoder:
         if any(re.search(f"[^{_SPACE}]{_SPACE}", p) for p in self.pieces):
             raise ValueError("pieces that continue after a space are not supported")
         # Merging never crosses the start of a run of spaces, nor a line end that no piece holds.
-        line_end = "" if any("\n" in p for p in self.pieces) else "\n"
-        self.words = re.compile(f"{line_end or _SPACE + '+$'}|{_SPACE}*[^{_SPACE}{line_end}]+|{_SPACE}+")
+        alone = "".join(c for c in "\n\0\t" if not any(c in p for p in self.pieces))
+        if not {"\0", "\t"} <= set(alone):
+            raise ValueError("pieces with tabs or null characters are not supported")
+        self.words = re.compile(f"[{alone}]|{_SPACE}*[^{_SPACE}{alone}]+|{_SPACE}+")
         letters = sorted({c for p in self.pieces for c in p})
         self.letter = {c: i + 1 for i, c in enumerate(letters)}
         self.coded = np.zeros((len(self.pieces), self.longest), np.int64)
         for row, piece in zip(self.coded, self.pieces):
             row[:len(piece)] = [self.letter[c] for c in piece]
         self.sizes = np.array([len(p) for p in self.pieces])
-        self.known: dict[str, bytes] = {}
+        self.meet = np.zeros((len(letters) + 1, len(letters) + 1), bool)  # letters side by side in some piece
+        for piece in self.pieces:
+            for a, b in zip(piece, piece[1:]):
+                self.meet[self.letter[a], self.letter[b]] = True
+        self.marks = {c: np.array(self._unknown(c), "<i4").tobytes() for c in "\0\t"}
+        self.known: dict[str, bytes] = dict(self.marks)
         self.fits: dict[int, bool] = {}
 
     def _spell(self, piece: int) -> str:
@@ -114,11 +121,25 @@ class PieceEncoder:
         rows = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts) + start[piece]
         return order[rows], present[piece]
 
-    def _encode_words(self, words: list[str]) -> None:
-        joined = "\0".join(words) + "\0"
+    def _letters(self, joined: str) -> tuple[np.ndarray, np.ndarray]:
+        """The characters of a text, and their numbers among the letters of pieces (0: in no piece)."""
         codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
         values, place = np.unique(codes, return_inverse=True)
-        text = np.array([self.letter.get(chr(v), 0) for v in values], np.int64)[place]
+        return codes, np.array([self.letter.get(chr(v), 0) for v in values], np.int64)[place]
+
+    def _add_words(self, words: list[str]) -> None:
+        """Encode new words by their parts: merging never joins letters that no piece has side by side."""
+        codes, text = self._letters("\0".join(words))
+        apart = ~self.meet[text[:-1], text[1:]] & (codes[:-1] != 0) & (codes[1:] != 0)
+        cut = np.insert(codes, np.flatnonzero(apart) + 1, ord("\t")).astype("<u4").tobytes().decode("utf-32-le")
+        parts = [word.split("\t") for word in cut.split("\0")]
+        new = list(set().union(*parts).difference(self.known))
+        if new:
+            self._encode_words(new)
+        self.known.update((w, b"".join(map(self.known.__getitem__, p))) for w, p in zip(words, parts) if len(p) > 1)
+
+    def _encode_words(self, words: list[str]) -> None:
+        codes, text = self._letters("\0".join(words) + "\0")
         start, piece = self._occurrences(text)
         alone = np.ones(len(text), bool)  # characters that are no piece stand for themselves
         alone[start[self.sizes[piece] == 1]] = False
@@ -172,10 +193,10 @@ class PieceEncoder:
         split = [self.words.findall(self.model.normalize(text.decode())) if text else [] for text in texts]
         new = list(set().union(*split).difference(self.known))
         if len(self.known) + len(new) > 2 * REMEMBERED_WORDS:
-            self.known.clear()
-            new = list(set().union(*split))
+            self.known = dict(self.marks)
+            new = list(set().union(*split).difference(self.known))
         if new:
-            self._encode_words(new)
+            self._add_words(new)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4") for words in split]
 
     def decode(self, ids: np.ndarray) -> bytes:
