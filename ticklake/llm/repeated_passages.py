@@ -83,13 +83,13 @@ def remaining_words(text: bytes | None, whole: list[int], windows: list[int]) ->
 
 
 def _marked(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``row_key`` and the repeats of each document that has some; and the documents with their ``row_key``.
+    """The repeats of each document that has some, by ``row_key``; and the documents with their ``_row_key``.
 
     ``whole`` lists anchors whose windows all repeat, ``windows`` single repeated windows.
     """
     path = job_dir(documents.sparkSession, "repeated-passages")
-    keyed = documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    texts = keyed.select("row_key", text_bytes())
+    keyed = documents.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    texts = keyed.select(F.col("_row_key").alias("row_key"), text_bytes())
     runs = stored(map_batches(texts, _runs, "row_key long, anchor long, content long, copies long"), f"{path}/runs")
     shared = runs.groupBy("anchor").agg(F.sum("copies").alias("n"), (F.min("content") != F.max("content")).alias("mixed")).where("n > 1")
     anchors = runs.select("row_key", "anchor").join(shared.select("anchor", "mixed"), "anchor")
@@ -104,9 +104,11 @@ def _marked(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_repeats(documents: DataFrame) -> DataFrame:
+    """The documents with ``_whole`` and ``_windows``, empty arrays where nothing repeats."""
     repeats, keyed = _marked(documents)
+    repeats = repeats.select(*[F.col(c).alias(f"_{c}") for c in repeats.columns])
     none = F.array().cast("array<bigint>")
-    return keyed.join(repeats, "row_key", "left").withColumns({c: F.coalesce(c, none) for c in ("whole", "windows")}).drop("row_key")
+    return keyed.join(repeats, "_row_key", "left").withColumns({c: F.coalesce(c, none) for c in ("_whole", "_windows")}).drop("_row_key")
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -126,7 +128,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                 "n_removed": pa.array([n - len(kept) for n, kept in found], pa.int64()),
                 "kept_sha256": pa.array([hashlib.sha256(b" ".join(kept)).hexdigest() for _, kept in found])})
 
-    return map_batches(_with_repeats(documents).select("doc_id", text_bytes(), "whole", "windows"), judge, _RESULT)
+    return map_batches(_with_repeats(documents).select("doc_id", text_bytes(), "_whole", "_windows"), judge, _RESULT)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,14 +145,14 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("_text", "whole", "windows")))
+            rows = zip(*(batch.column(c).to_pylist() for c in ("_text", "_whole", "_windows")))
             texts = [b" ".join(remaining_words(*row)[1]) if row[1] or row[2] else row[0] for row in rows]
             batch = batch.set_column(batch.schema.get_field_index("_text"), "_text", pa.array(texts, pa.binary()))
-            yield batch.select([c for c in batch.schema.names if c not in ("whole", "windows")])
+            yield batch.select([c for c in batch.schema.names if c not in ("_whole", "_windows")])
 
-    marked = _with_repeats(documents).withColumn("_text", text_bytes()).withColumn("_cut", F.size("whole") + F.size("windows") > 0)
-    marked = marked.select(*[c for c in documents.columns if c != "text"], "_cut", "_text", "whole", "windows")
-    kept = marked.drop("whole", "windows")
+    marked = _with_repeats(documents).withColumn("_text", text_bytes()).withColumn("_cut", F.size("_whole") + F.size("_windows") > 0)
+    marked = marked.select(*[c for c in documents.columns if c != "text"], "_cut", "_text", "_whole", "_windows")
+    kept = marked.drop("_whole", "_windows")
     result = map_batches(marked, cut, kept.schema).where("not _cut or length(_text) > 0").withColumn("text", F.col("_text").cast("string"))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
