@@ -179,3 +179,14 @@ def test_rewriting_a_write_id_replaces_it(spark, tmp_path):
     assert back.count() == 6
     got = sorted(((r.symbol, r.v) for r in back.filter("_write_id = 0").collect()), key=repr)
     assert got == sorted([(None, 2), ("A", 1), ("a", 3)], key=repr)
+
+
+def test_a_table_of_many_files_streams_whole(spark, small_dir, tmp_path):
+    table = spark.read.parquet(f"{small_dir}/tick_messages.parquet")
+    table.repartition(5).write.parquet(f"{tmp_path}/tick_messages.parquet")
+    query = (consumer.read_message_files(spark, str(tmp_path)).writeStream.format("memory").queryName("many_files")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("many_files").count() == table.count()
+    with pytest.raises(FileNotFoundError):
+        consumer.read_message_files(spark, f"{tmp_path}/none")

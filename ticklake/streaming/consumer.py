@@ -94,7 +94,15 @@ def read_message_files(spark: SparkSession, folder: str, glob: str = "tick_messa
                        max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """Messages landing as Parquet files in ``folder``, read as a stream with the envelope
     schema. Each new file matching ``glob`` is read once; with ``recursive``, files in
-    sub-folders are found too."""
+    sub-folders are found too. A ``glob`` without wildcards names one table, stored as a file
+    or as a folder of part files; if it is missing, the call fails."""
+    if not set(glob) & set("*?[{"):
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{glob}")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not files.exists(path):
+            raise FileNotFoundError(path.toString())
+        if files.getFileStatus(path).isDirectory():
+            folder, glob = path.toString(), "*.parquet"
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
