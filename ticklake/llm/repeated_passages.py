@@ -27,6 +27,7 @@ from ticklake.session import job_dir
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 
+_PLACE = np.uint64(63)  # more than the groups of one window, so places within it differ
 _RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 
 
@@ -36,10 +37,14 @@ def _anchors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     windows = window_hashes(hashes, WINDOW_WORDS)
     if not len(windows):
         return windows, windows, np.empty(0, np.int64)
+    # The low bits of a group's hash give way to its place, so that the smallest value tells where it stands.
     groups = window_hashes(hashes, ANCHOR_WORDS)
-    width = WINDOW_WORDS - ANCHOR_WORDS + 1
-    place = np.lib.stride_tricks.sliding_window_view(groups, width).argmin(axis=1) + np.arange(len(windows))
-    return windows, groups[place], np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+    least = (groups & ~_PLACE) | (np.arange(len(groups), dtype=np.uint64) & _PLACE)
+    width, size = WINDOW_WORDS - ANCHOR_WORDS + 1, 1
+    while 2 * size <= width:
+        least, size = np.minimum(least[:-size], least[size:]), 2 * size
+    least = np.minimum(least[:len(windows)], least[width - size:])
+    return windows, least & ~_PLACE, np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,6 +79,8 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remaining_words(text: bytes | None, whole: list[int], windows: list[int]) -> tuple[int, list[bytes]]:
     """The number of words, and those outside every repeated window."""
     words = space_words(text)
+    if not whole and not windows:
+        return len(words), words
     own, anchors, _ = _anchors(words)
     repeated = np.isin(anchors, np.array(whole, np.int64).view(np.uint64)) | np.isin(own, np.array(windows, np.int64).view(np.uint64))
     change = np.zeros(len(words) + 1, np.int64)
