@@ -85,11 +85,11 @@ def _brute_ma(rows, w):
     return out
 
 
-@pytest.mark.parametrize("rows_per_bucket", [5_000_000, 20])
-def test_moving_average_price(spark, folder, rows, rows_per_bucket):
+@pytest.mark.parametrize("ranges", [1, 50])
+def test_moving_average_price(spark, folder, rows, ranges):
     exp = _brute_ma(rows, 20)
     got = {(r.partition, r.offset): (r.ma_price, r.n_in_window)
-           for r in market.moving_average_price(spark, folder, rows_per_bucket=rows_per_bucket).collect()}
+           for r in market.moving_average_price(spark, folder, ranges=ranges).collect()}
     assert got.keys() == exp.keys()
     for k, (ma, n) in exp.items():
         assert got[k][1] == n and math.isclose(got[k][0], ma, rel_tol=1e-9)

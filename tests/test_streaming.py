@@ -172,13 +172,13 @@ def test_rewriting_a_write_id_replaces_it(spark, tmp_path):
     # Rows made up for the test, including an empty symbol.
     rows = spark.createDataFrame([("A", 1), ("", 2), ("a", 3)], "symbol string, v long")
     path = str(tmp_path / "t")
-    replace_write(rows, path, 0, ["symbol"], n_rows=3)
+    replace_write(rows, path, 0, ["symbol"])
     replace_write(rows, path, 1, ["symbol"])
-    replace_write(rows, path, 0, ["symbol"], n_rows=3)
+    replace_write(rows, path, 0, ["symbol"])
     back = spark.read.parquet(path)
     assert back.count() == 6
     got = sorted(((r.symbol, r.v) for r in back.filter("_write_id = 0").collect()), key=repr)
-    assert got == sorted([(None, 2), ("A", 1), ("a", 3)], key=repr)
+    assert got == sorted([("", 2), ("A", 1), ("a", 3)], key=repr)
 
 
 def test_a_table_of_many_files_streams_whole(spark, small_dir, tmp_path):

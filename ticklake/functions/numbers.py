@@ -33,3 +33,13 @@ def error_rate_pct(dlq_rows: Column, bronze_rows: Column) -> Column:
     """Share of bronze rows sent to the dead letters in percent, one decimal; 0.0 when
     there are no bronze rows."""
     return F.coalesce(round_half_even_1(percent(dlq_rows, bronze_rows)), F.lit(0.0))
+
+
+def exact_sum(column: str) -> Column:
+    """Sum of a long column as a decimal, which cannot overflow; 0 when all values are null."""
+    return F.coalesce(F.sum(F.col(column).cast("decimal(20,0)")), F.lit(0))
+
+
+def long_or_null(total: Column) -> Column:
+    """A total as a long; NULL when it is out of a long's range."""
+    return total.try_cast("long")

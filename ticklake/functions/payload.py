@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticklake.schemas import TICK_PAYLOAD_SCHEMA, TRIGGER_SECONDS
 
@@ -25,18 +26,32 @@ def payload_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), value.cast("string"))
 
 
+_END = "_end_of_message"
+
+
+def _whole_value(value: Column, kind: T.DataType) -> Column:
+    """The message parsed as ``kind``; NULL unless its text is one JSON value and nothing else.
+
+    The parser ignores what follows a complete value. The text is therefore parsed as the
+    first of two array elements, the second being an end mark that must come through.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), payload_text(value), F.lit(f',{{"{_END}":true}}]')), T.ArrayType(kind))
+    ended = lambda items: F.get(items, F.lit(1))[_END].isNotNull() & (F.size(items) == 2)
+    return F.transform(F.array(parsed), lambda items: F.when(ended(items), F.get(items, F.lit(0))))[0]
+
+
 def typed_payload(value: Column) -> Column:
-    """The payload decoded against the v1+v2 schema, as a struct of the twelve fields.
+    """The payload decoded against the v1+v2 schema, as a struct with the twelve fields.
 
-    Syntax errors and non-objects give a struct of nulls; a field of the wrong JSON type
+    Syntax errors, text after the object and non-objects give NULL; a field of the wrong JSON type
     is NULL on its own while the other fields are kept.
     """
-    return F.from_json(payload_text(value), TICK_PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
+    return _whole_value(value, T.StructType([*TICK_PAYLOAD_SCHEMA.fields, T.StructField(_END, T.BooleanType())]))
 
 
 def raw_payload(value: Column) -> Column:
     """The payload as ``map<string, variant>``: every top-level key with its JSON value."""
-    return F.from_json(payload_text(value), "map<string,variant>")
+    return _whole_value(value, T.MapType(T.StringType(), T.VariantType()))
 
 
 def raw_kind(v: Column) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Date, 'T' or one space, hh:mm:ss, an optional fraction of up to 6 digits, and an optional
 # zone 'Z' or +hh:mm / -hh:mm.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 # Date-time with a mandatory zone offset ('Z' or +hh:mm), as the registry writes it.
 ISO_DATETIME_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 

@@ -40,6 +40,8 @@ def with_raw_payload(messages: DataFrame, *carry: str | Column, typed: bool = Fa
     the same step as ``_t``. Carries ``partition, offset, timestamp, batch_id`` and any
     extra columns named in ``carry``.
     """
+    # An object may repeat a key inside a nested object; the last one counts, as at the top level.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     base = [F.col("partition"), F.col("offset"), F.col("timestamp"),
             batch_id_of(F.col("timestamp")).alias("batch_id")]
     parsed = [raw_payload(F.col("value")).alias("_m")]

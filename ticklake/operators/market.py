@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.timeutil import utc_trunc
-
 EVENT_ORDER = ["event_ts", "kafka_timestamp", "partition", "offset"]
 
 
@@ -85,18 +83,3 @@ def moving_average(rows: DataFrame, key: str, value: str, order: list[Column],
            .withColumn("n_in_window", F.count(F.lit(1)).over(w).cast("int"))
            .filter(~F.col("_ctx")))
     return out.drop("_b", "_o", "_ctx")
-
-
-def time_bucket(ts: Column, fallback: Column, seconds: int) -> Column:
-    """Bucket for event-time order: NULL event times first, cut by their fallback time."""
-    return F.struct(ts.isNotNull().alias("has_ts"), utc_trunc(F.coalesce(ts, fallback), seconds).alias("start"))
-
-
-def bucket_seconds(n_rows: int, lo, hi, rows_per_bucket: int,
-                   least: int = 60, most: int = 86_400) -> int:
-    """Bucket width in seconds so that a bucket holds about ``rows_per_bucket`` rows or
-    fewer, assuming the worst case of all rows on one key, spread over ``[lo, hi]``."""
-    if not n_rows or lo is None or hi is None:
-        return most
-    span = max((hi - lo).total_seconds(), 1.0)
-    return int(min(most, max(least, span * rows_per_bucket / n_rows)))

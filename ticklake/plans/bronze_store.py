@@ -18,13 +18,13 @@ from ticklake.sinks.tables import overwrite_table, read_table, replace_write
 from ticklake.sources.tables import STORED_BRONZE_SCHEMA, read_messages, read_stored_bronze
 
 
-def sized_write(spark: SparkSession, rows: DataFrame, path: str, write_id: int,
-                partition_by: list[str]) -> None:
-    """Checkpoint ``rows`` once, count them, and write them as write id ``write_id`` of the
-    table at ``path``, with the write sized by the count (see ``replace_write``)."""
+def stored_write(spark: SparkSession, rows: DataFrame, path: str, write_id: int,
+                 partition_by: list[str]) -> None:
+    """Checkpoint ``rows`` once and write them as write id ``write_id`` of the
+    table at ``path``."""
     shared_dir(spark)
     kept = rows.checkpoint(eager=True)
-    replace_write(kept, path, write_id, partition_by, n_rows=kept.count())
+    replace_write(kept, path, write_id, partition_by)
 
 
 def bronze_replayed_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,8 +91,8 @@ def silver_rebuild_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     rejects = (cleaned.filter(~ingest.routing_rule())
                .withColumns({"_reason": F.lit(REJECT_REASON), "_rejected_at": F.current_timestamp()})
                .withColumnRenamed("batch_id", "_batch_id"))
-    sized_write(spark, silver, f"{out}/silver", 0, ["symbol"])
-    sized_write(spark, rejects, f"{out}/dead_letters", 0, [])
+    stored_write(spark, silver, f"{out}/silver", 0, ["symbol"])
+    stored_write(spark, rejects, f"{out}/dead_letters", 0, [])
     cols = ["event_id", "symbol", "price", "volume", "bid", "ask", "exchange", "kafka_timestamp",
             "partition", "offset", "spread", "mid_price", "event_ts", "_batch_id"]
     return read_table(spark, f"{out}/silver").select(*cols)
@@ -216,16 +216,17 @@ def bronze_partitioned_write(spark: SparkSession, folder: str, write_id: int = 0
     holds, so writing the same set again replaces it instead of adding rows.
     """
     path = f"{job_dir(spark, 'bronze')}/bronze"
-    sized_write(spark, bronze(spark, folder), path, write_id, ["exchange", "schema_version"])
+    stored_write(spark, bronze(spark, folder), path, write_id, ["exchange", "schema_version"])
     back = read_table(spark, path, BRONZE_SCHEMA)
     return back.select("partition", "offset", "exchange", "schema_version", "symbol", "price", "_batch_id")
 
 
 def silver_partitioned_write(spark: SparkSession, folder: str, write_id: int = 0) -> DataFrame:
-    """Write silver partitioned by symbol, then read it back with its declared schema."""
+    """Write silver partitioned by symbol, then read it back with its declared schema; an
+    empty symbol is reported as null."""
     path = f"{job_dir(spark, 'silver')}/silver"
-    sized_write(spark, silver(spark, folder), path, write_id, ["symbol"])
+    stored_write(spark, silver(spark, folder), path, write_id, ["symbol"])
     back = read_table(spark, path, SILVER_SCHEMA)
-    return back.select("partition", "offset", "symbol", "price", "spread", "mid_price", "batch_id")
+    return back.select("partition", "offset", F.nullif("symbol", F.lit("")).alias("symbol"), "price", "spread", "mid_price", "batch_id")
 
 

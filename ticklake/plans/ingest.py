@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.functions.numbers import exact_sum, long_or_null
 from ticklake.operators import ingest
 from ticklake.schemas import DECODED_COLUMNS
 from ticklake.session import job_dir, shared_dir
@@ -21,15 +22,12 @@ def store(spark: SparkSession, rows: DataFrame, table: str, partition_by: list[s
     """Store ``rows`` as ``table`` under a new job folder and return the stored rows.
 
     The rows are checkpointed once to the shared folder, so the table and the returned
-    rows hold the same values (processing times included) and the work is not redone. The
-    returned rows keep values that a partition path cannot carry, such as an empty symbol.
-    An empty set writes nothing.
+    rows hold the same values (processing times included) and the work is not redone. An empty set writes nothing.
     """
     shared_dir(spark)
     kept = rows.checkpoint(eager=True)
-    n = kept.count()
-    if n:
-        replace_write(kept, f"{job_dir(spark, table)}/{table}", 0, partition_by, n_rows=n)
+    if not kept.isEmpty():
+        replace_write(kept, f"{job_dir(spark, table)}/{table}", 0, partition_by)
     return kept
 
 
@@ -99,5 +97,5 @@ def volume_by_exchange(spark: SparkSession, folder: str) -> DataFrame:
     """Traded volume and tick count per exact exchange text over silver ticks."""
     s = silver(spark, folder).filter(F.col("exchange").isNotNull())
     return (s.groupBy("exchange")
-            .agg(F.coalesce(F.sum("volume"), F.lit(0)).cast("long").alias("total_volume"),
+            .agg(long_or_null(exact_sum("volume")).alias("total_volume"),
                  F.count(F.lit(1)).alias("n_ticks")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.numbers import percent
+from ticklake.functions.numbers import exact_sum, long_or_null, percent
 from ticklake.functions.timeutil import micros_between, utc_day, utc_hour, utc_minute
 from ticklake.operators import market
 from ticklake.plans.ingest import silver
@@ -18,8 +18,8 @@ from ticklake.session import shared_dir
 
 
 def sum_volume() -> Column:
-    """Sum of non-null volumes; 0 when all are null."""
-    return F.coalesce(F.sum("volume"), F.lit(0)).cast("long")
+    """Sum of non-null volumes; 0 when all are null, NULL when beyond a long's range."""
+    return long_or_null(exact_sum("volume"))
 
 
 def symbol_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +48,7 @@ def exchange_symbol_volume(spark: SparkSession, folder: str) -> DataFrame:
            .groupBy("exchange", "symbol")
            .agg(sum_volume().alias("total_volume"), F.count(F.lit(1)).alias("n_ticks")))
     # The window runs over the aggregate: one row per (exchange, symbol), not per tick.
-    ex_total = F.sum("total_volume").over(Window.partitionBy("exchange"))
+    ex_total = F.sum(F.col("total_volume").cast("decimal(20,0)")).over(Window.partitionBy("exchange"))
     return agg.withColumn("share_pct", percent(F.col("total_volume"), ex_total))
 
 
@@ -88,34 +88,29 @@ def vwap_by_symbol_minute(spark: SparkSession, folder: str) -> DataFrame:
         F.col("event_ts").isNotNull() & F.col("volume").isNotNull() & (F.col("volume") > 0)
         & market.is_finite(F.col("price")))
     return (s.groupBy("symbol", utc_minute(F.col("event_ts")).alias("minute"))
-            .agg((F.sum(F.col("price") * F.col("volume")) / F.sum("volume")).alias("vwap"),
-                 F.sum("volume").cast("long").alias("total_volume"),
+            .agg((F.sum(F.col("price") * F.col("volume")) / exact_sum("volume").cast("double")).alias("vwap"),
+                 sum_volume().alias("total_volume"),
                  F.count(F.lit(1)).alias("n_ticks")))
 
 
-def moving_average_price(spark: SparkSession, folder: str, window: int = 20,
-                         rows_per_bucket: int = 5_000_000) -> DataFrame:
+def moving_average_price(spark: SparkSession, folder: str, window: int = 20, ranges: int | None = None) -> DataFrame:
     """Mean price of each tick and the up to ``window - 1`` ticks before it, per symbol.
 
-    Rows are windowed in time buckets per symbol (see ``market.moving_average``). The bucket
-    width is sized from the data so that a bucket holds at most ``rows_per_bucket`` rows
-    even if one symbol carried every tick: the time span times ``rows_per_bucket`` over the
-    row count, between one minute and one day.
+    Ticks are cut into ``ranges`` of about equal size along symbol and event time (as many as
+    shuffle partitions by default), and each range is windowed on its own with a few rows
+    carried in (see ``market.moving_average``). Ranges follow row counts, so neither a busy
+    symbol nor an odd timestamp makes one of them large.
     """
-    # The bucketed window reads these rows three times (bucket sizes, bucket tails and the
-    # rows themselves); checkpointing them to the shared folder decodes the topic once.
     shared_dir(spark)
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The window reads these rows three times; the checkpoint fixes each row's range and decodes the topic once.
     s = (silver(spark, folder).filter(market.is_finite(F.col("price")))
          .select("symbol", "partition", "offset", "event_ts", "kafka_timestamp", "price")
+         .repartitionByRange(ranges, "symbol", *market.EVENT_ORDER)
+         .withColumn("_range", F.spark_partition_id())
          .checkpoint(eager=True))
-    t = F.coalesce(F.col("event_ts"), F.col("kafka_timestamp"))
-    stats = s.agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi")).first()
-    width = market.bucket_seconds(stats["n"], stats["lo"], stats["hi"], rows_per_bucket)
-    order = [F.col(c) for c in market.EVENT_ORDER]
-    out = market.moving_average(s, "symbol", "price", order, window,
-                                market.time_bucket(F.col("event_ts"), F.col("kafka_timestamp"), width))
-    return out.select("symbol", "partition", "offset", "event_ts", "price",
-                      F.col("ma_price"), "n_in_window")
+    out = market.moving_average(s, "symbol", "price", [F.col(c) for c in market.EVENT_ORDER], window, F.col("_range"))
+    return out.select("symbol", "partition", "offset", "event_ts", "price", "ma_price", "n_in_window")
 
 
 def approx_distinct_symbols_by_exchange(spark: SparkSession, folder: str) -> DataFrame:

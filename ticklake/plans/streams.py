@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ticklake.functions.numbers import error_rate_pct
+from ticklake.functions.numbers import error_rate_pct, exact_sum, long_or_null
 from ticklake.operators.ingest import routing_rule
 from ticklake.operators.sequence import running_last, running_total
 from ticklake.plans.registry import typed_versions
@@ -94,7 +95,7 @@ def running_volume_by_exchange_stream(spark: SparkSession, folder: str) -> DataF
     """
     silver = committed_layer(spark, ingest_folder(spark, folder), "silver")
     per = (silver.filter(F.col("exchange").isNotNull()).groupBy("batch_id", "exchange")
-           .agg(F.coalesce(F.sum("volume"), F.lit(0)).cast("long").alias("v")))
+           .agg(exact_sum("volume").alias("v")))
     batches = silver.select("batch_id").distinct()
     firsts = per.groupBy("exchange").agg(F.min("batch_id").alias("batch_id"))
     # Number the exchanges by first appearance; a batch then sees exchanges 1..n.
@@ -113,7 +114,7 @@ def running_volume_by_exchange_stream(spark: SparkSession, folder: str) -> DataF
     filled = grid.join(per, ["batch_id", "exchange"], "left").select(
         "batch_id", "exchange", F.coalesce(F.col("v"), F.lit(0)).alias("v"))
     cum = running_total(filled, ["exchange"], "batch_id", ["v"])
-    return cum.select("batch_id", "exchange", F.col("cum_v").cast("long").alias("cum_volume"))
+    return cum.select("batch_id", "exchange", long_or_null(F.col("cum_v")).alias("cum_volume"))
 
 
 def last_price_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,12 +138,28 @@ def seed_versions(spark: SparkSession, folder: str, path: str) -> None:
     overwrite_table(rows, path, partition_by=[WRITE_ID])
 
 
+def contract_checks_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every message against the event contract as it streams in; return the failures.
+
+    Routing is unchanged: a failing message still reaches the layers. A retried micro-batch
+    replaces its own failures, and only those of committed micro-batches count.
+    """
+    root = job_dir(spark, "contract_checks")
+    failures, paths = state.ContractFailures(f"{root}/failures"), LayerPaths(f"{root}/layers")
+    ingest_folder(spark, folder, on_messages=[failures], paths=paths)
+    found = scan_layer(spark, failures.path, T.StructType([*state.FAILURES_SCHEMA.fields, T.StructField(WRITE_ID, T.LongType())]))
+    return found.join(consumer.committed_ids(spark, paths), WRITE_ID, "left_semi").select(*state.FAILURES_SCHEMA.names)
+
+
 def registry_drift_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Run drift detection on every micro-batch; return the versions it registered."""
+    """Run contract checks and drift detection on every micro-batch; return the versions registered.
+
+    The contract failures are stored beside the versions and the evolution log.
+    """
     root = job_dir(spark, "registry_drift")
     drift = state.RegistryDrift(f"{root}/schema_versions", f"{root}/evolution_log")
     seed_versions(spark, folder, drift.versions_path)
-    ingest_folder(spark, folder, on_messages=[drift], paths=LayerPaths(f"{root}/layers"))
+    ingest_folder(spark, folder, on_messages=[drift, state.ContractFailures(f"{root}/failures")], paths=LayerPaths(f"{root}/layers"))
     versions = read_table(spark, drift.versions_path, state.VERSIONS_STATE_SCHEMA)
     return versions.filter(F.col(WRITE_ID) >= 0).select("id", "version", "fields", "batch_id")
 

@@ -11,11 +11,13 @@ handful of folders instead of one per window.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 FORMAT = "parquet"
 WRITE_ID = "_write_id"
+FOLDER_CHARS = 50
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -45,32 +47,27 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
      .partitionBy(*partition_by).format(FORMAT).save(path))
 
 
-def replace_write(df: DataFrame, path: str, write_id: int, partition_by: list[str],
-                  n_rows: int | None = None, rows_per_task: int = 1_000_000) -> None:
+def replace_write(df: DataFrame, path: str, write_id: int, partition_by: list[str]) -> None:
     """Write the rows of one write id into ``<path>/_write_id=<id>``, replacing that
-    folder, partitioned by ``partition_by`` inside it.
+    folder, with a folder per value of ``partition_by`` inside it.
 
     Readers of ``path`` see ``_write_id`` as a partition column. This is the same replay
     guarantee as ``replace_partitions`` for a single write id, without Spark's staging and
     per-partition rename pass.
 
-    Rows are clustered by the partition columns so that each folder gets one file (or a
-    few). By default this is a rebalance: adaptive execution sizes the tasks and splits a
-    hot partition, such as the busiest symbol, across several tasks. When the caller knows
-    the write is small (``n_rows`` below ``rows_per_task`` per core), a hash repartition
-    over all cores is used instead; a rebalance would merge such a write into one task
-    that creates every folder in turn.
+    Folders are named by ``<column>_folder``, the first ``FOLDER_CHARS`` characters of the
+    value: a file system bounds names and cannot hold an empty one. The exact value stays in
+    the files. Rows are dealt by ranges of folder and offset, so a busy symbol is split over
+    several tasks and a rare one lands in one file.
     """
     rows = df.drop(WRITE_ID)
-    if partition_by:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        if n_rows is not None and n_rows < rows_per_task * cores:
-            rows = rows.repartition(cores, *partition_by)
-        else:
-            rows = rows.hint("rebalance", *partition_by)
+    folders = {f"{c}_folder": F.substring(F.col(c).cast("string"), 1, FOLDER_CHARS) for c in partition_by}
+    if folders:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.withColumns(folders).repartitionByRange(tasks, *folders, *[c for c in ("offset",) if c in df.columns])
     w = rows.write.mode("overwrite").format(FORMAT)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
+    if folders:
+        w = w.partitionBy(*folders)
     w.save(f"{path}/{WRITE_ID}={int(write_id)}")
 
 
@@ -97,7 +94,7 @@ def scan_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
     try:
-        return read_table(spark, path, schema)
+        return read_table(spark, path, schema).select(*schema.names)
     except AnalysisException as err:
         if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], schema)

@@ -139,7 +139,7 @@ def committed_layer(spark: SparkSession, paths: LayerPaths, layer: str) -> DataF
     full = T.StructType(list(schema.fields) + [T.StructField(WRITE_ID, T.LongType())])
     if not table_exists(spark, path):
         return spark.createDataFrame([], full)
-    rows = read_table(spark, path, full)
+    rows = read_table(spark, path, full).select(*full.names)
     return rows.join(committed_ids(spark, paths), WRITE_ID, "left_semi")
 
 
@@ -165,6 +165,8 @@ class LayerWriter:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        if table_exists(spark, f"{self.paths.commits}/{WRITE_ID}={epoch_id}"):
+            return  # replayed after its commit: readers may be using these files
         decoded = ingest.decode_messages(batch)
         if self.batch_scope == "trigger":
             decoded = decoded.withColumn("batch_id", F.lit(epoch_id).cast("long"))
@@ -194,11 +196,8 @@ class LayerWriter:
                 "left_anti")
         silver = ingest.to_silver(survivors).withColumn(WRITE_ID, F.lit(epoch_id).cast("long")).persist()
         try:
-            # The count sizes the write (see replace_write) and goes into the commit row.
             written = silver.count()
-            replace_write(silver, p.silver, epoch_id, LAYER_PARTITIONS["silver"], n_rows=written)
-            # Later sinks get the rows as computed: a partition path cannot tell an empty
-            # symbol from a null one, the rows in memory can.
+            replace_write(silver, p.silver, epoch_id, LAYER_PARTITIONS["silver"])
             for sink in self.on_silver:
                 sink(silver, epoch_id)
             # Counts per batch window, from the rows in memory rather than a new listing
@@ -289,8 +288,6 @@ def run_to_end(messages: DataFrame, paths: LayerPaths, batch_scope: str = "broke
         raise q.exception()
 
 
-
-
 def per_batch_report(spark: SparkSession, paths: LayerPaths) -> DataFrame:
     """Per ``batch_id``: rows in bronze, silver and dead letters over committed micro-batches.
 
