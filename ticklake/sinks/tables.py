@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 FORMAT = "parquet"
 WRITE_ID = "_write_id"
 FOLDER_CHARS = 50
+OFFSETS_PER_BLOCK = 1_000_000
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -57,14 +58,15 @@ def replace_write(df: DataFrame, path: str, write_id: int, partition_by: list[st
 
     Folders are named by ``<column>_folder``, the first ``FOLDER_CHARS`` characters of the
     value: a file system bounds names and cannot hold an empty one. The exact value stays in
-    the files. Rows are dealt by ranges of folder and offset, so a busy symbol is split over
-    several tasks and a rare one lands in one file.
+    the files. Rows are dealt by folder and block of offsets, so a busy symbol is split over
+    several tasks and a rare one lands in one file, or few.
     """
     rows = df.drop(WRITE_ID)
     folders = {f"{c}_folder": F.substring(F.col(c).cast("string"), 1, FOLDER_CHARS) for c in partition_by}
     if folders:
         tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = rows.withColumns(folders).repartitionByRange(tasks, *folders, *[c for c in ("offset",) if c in df.columns])
+        block = [F.floor(F.col("offset") / OFFSETS_PER_BLOCK)] if "offset" in df.columns else []
+        rows = rows.withColumns(folders).repartition(tasks, *folders, *block)
     w = rows.write.mode("overwrite").format(FORMAT)
     if folders:
         w = w.partitionBy(*folders)
