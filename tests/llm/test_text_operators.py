@@ -80,6 +80,16 @@ def test_near_duplicates(documents):
     assert near_duplicates.near_duplicates(documents([])).count() == 0
 
 
+def test_copies_without_ids_of_their_own_keep_one_row(documents):
+    clean, near = prose(30, 80), prose(31, 200).split()
+    other = " ".join(near[:100] + ["changed"] + near[101:])
+    rows = ODD + [(20, clean), (20, clean), (None, prose(32, 80)), (None, prose(32, 80)), (None, " ".join(near)), (21, other), (22, prose(33, 60)), (22, prose(34, 60))]
+    once = near_duplicates.without_near_duplicates(documents(rows))
+    kept = sorted((r.doc_id or 0, r.text) for r in repeated_passages.without_repeated_passages(once).collect() if len(r.text or "") > 200 and r.doc_id != 6)
+    assert kept == sorted([(20, clean), (0, prose(32, 80)), (21, other), (22, prose(33, 60)), (22, prose(34, 60))])
+    assert sorted(r.doc_id or 0 for r in once.collect() if r.doc_id is None or r.doc_id < 7) == [0, 0, 1, 2, 3, 4, 6]
+
+
 def test_repeated_passages(documents):
     passage = prose(9, 50)
     rows = ODD + [(20, f"{prose(10, 30)} {passage} {prose(11, 9)}"), (21, f"{passage} {prose(12, 40)}"), (22, "go " * 90), (23, prose(13, 80))]

@@ -232,6 +232,17 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each component, all columns kept."""
-    dropped = near_duplicates(documents).where("not kept").select(F.col("doc_id").alias("_doc_id")).distinct()
-    return documents.join(dropped, documents.doc_id == dropped._doc_id, "left_anti")
+    """One row of each component, all columns kept.
+
+    Rows are compared under numbers of their own, so copies that share a ``doc_id`` or have none
+    are reduced like any others. The row with the smallest ``doc_id`` stays. Rows without words
+    all stay.
+    """
+    path = job_dir(documents.sparkSession, "one-of-each")
+    # Stored, because a second evaluation could number the rows differently.
+    numbered = stored(documents.withColumn("_row", F.monotonically_increasing_id()), f"{path}/rows")
+    judged = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    ranked = numbered.select("_row", order.alias("order")).join(judged, "_row")
+    chosen = ranked.groupBy("component_id").agg(F.min("order").alias("least")).select(F.col("least._row").alias("_row"))
+    return numbered.join(chosen, "_row", "left_semi").select(*documents.columns)
