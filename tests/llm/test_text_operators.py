@@ -69,6 +69,16 @@ def test_contamination(spark, documents, monkeypatch, block_words):
     assert decontamination.contamination(documents(rows), benchmark).count() == len(rows)
 
 
+@pytest.mark.parametrize("block_words", [4_000_000, 10])
+def test_only_contaminated_rows_go(spark, documents, monkeypatch, block_words):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_WORDS", block_words)
+    benchmark = spark.createDataFrame([(1, prose(5, 20)), (2, prose(6, 20))], "item_id long, text string")
+    clean = [(None, prose(40, 30)), (None, None), (7, prose(41, 30))]
+    docs = documents(clean + [(None, prose(5, 20)), (7, prose(6, 20))])
+    kept = decontamination.clean_of_benchmark(docs, benchmark)
+    assert kept.columns == docs.columns and {(r.doc_id, r.text) for r in kept.collect()} == set(clean)
+
+
 def test_near_duplicates(documents):
     words = prose(3, 200).split()
     near = words[:100] + ["changed"] + words[101:]

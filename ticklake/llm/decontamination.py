@@ -119,7 +119,7 @@ def _benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, l
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Where benchmark items occur in each document.
 
-    Returns one row per document row: ``doc_id``, ``n_words``, ``spans`` (word ranges
+    Returns one row per document row: ``doc_id``, ``row_key`` (a hash of id and text), ``n_words``, ``spans`` (word ranges
     ``[first, last)`` to remove, possibly overlapping) and ``items`` (ids found). A phrase is
     ``window`` consecutive words of an item, or the whole item if it is shorter. Items without
     words match nothing, and an item without an id removes words but is not listed. A null or
@@ -144,7 +144,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
 
         passes.append(map_batches(keyed, search, _FOUND))
     if len(passes) == 1:
-        return passes[0].drop("row_key")
+        return passes[0]
     every = passes[0]
     for more in passes[1:]:
         every = every.unionByName(more)
@@ -152,7 +152,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
         F.first("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
         (F.count("*") / len(passes)).cast("int").alias("copies"))
-    return merged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("row_key", "copies", "copy")
+    return merged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "copy")
 
 
 def _covered_words(spans: str) -> F.Column:
@@ -164,6 +164,10 @@ def _covered_words(spans: str) -> F.Column:
     return total["words"]
 
 
+def _contaminated() -> F.Column:
+    return (F.col("n_hit") > 0) & (F.col("n_hit") * 100 >= F.col("n_words") * CONTAMINATED_PERCENT)
+
+
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document row: words, words inside benchmark passages, items found, verdict.
 
@@ -175,7 +179,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(names, 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (F.col("n_hit") * 100 >= F.col("n_words") * CONTAMINATED_PERCENT)).alias("contaminated"))
+        _contaminated().alias("contaminated"))
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,6 +188,7 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_of_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, all columns kept."""
-    verdicts = contamination(documents, benchmark).where("contaminated").select(F.col("doc_id").alias("_doc_id")).distinct()
-    return documents.join(verdicts, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left_anti")
+    """The documents that are not contaminated, all columns kept. Rows that share an id, or have none, are judged one by one."""
+    found = benchmark_hits(documents, benchmark).withColumn("n_hit", _covered_words("spans"))
+    removed = found.where(_contaminated()).select(F.col("row_key").alias("_row_key")).distinct()
+    return documents.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(removed, "_row_key", "left_anti").select(*documents.columns)
