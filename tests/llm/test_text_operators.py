@@ -158,3 +158,11 @@ def test_url_filter(spark):
     assert found[0] == found[1] == ("", "", None, "allow") and found[2] == ("example.org", "/es/1", "example.org/es/", "block")
     assert [found[i][2] for i in range(3, 8)] == ["example.org/en/1", "com/de/", None, None, "org/"]
     assert url_filter.filter_urls(pages.limit(0)).count() == 0
+
+
+def test_url_templates_without_a_rule_are_judged_by_their_texts(spark):
+    # Made-up pages: one branch holds prose, the other little but symbols.
+    page = lambda i: (i, f"http://shop.net/{('news', 'deals')[i % 2]}/{i}", f"<p>{(prose(i, 60), '$$$ ### buy ' * 20)[i % 2]}</p>")
+    pages = spark.createDataFrame([page(i) for i in range(120)] + [(120, "http://shop.net/deals/120", None)], "page_id long, url string, html string")
+    found = {r.page_id: (r.rule, r.verdict) for r in url_filter.filter_urls(pages).collect()}
+    assert found == {i: (None, "block" if i % 2 or i == 120 else "allow") for i in range(121)}

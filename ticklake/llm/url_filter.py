@@ -1,9 +1,9 @@
 """Allow or block web pages by url: rules first, then what path templates tell.
 
 A path's first two segments form its template. Segments that vary (numbers, names seen about
-once) become ``*``, so a host has few templates. Pages that a rule decides are the labelled
-examples. A template's share of allowed pages is smoothed towards its parent's: template,
-first segment, host, all pages. A template that does not differ from its parent by more than
+once) become ``*``, so a host has few templates. The text of each page labels it as readable or
+not, so every branch has labelled pages, with a rule or without. A template's share of readable
+pages is smoothed towards its parent's: template, first segment, host, all pages. A template that does not differ from its parent by more than
 chance is merged into it. Everything is DataFrame aggregation and joins on template keys.
 """
 
@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.llm.components import stored
 from ticklake.llm.text import read_table
+from ticklake.session import job_dir
 
 #: (host, path, verdict). A rule fits its host and all subdomains if the path starts with the rule's; the longest wins.
 RULES = (
@@ -45,16 +47,29 @@ def _deciding_rule(rules: tuple[tuple[str, str, str], ...], result: int) -> Colu
     return found
 
 
+def _with_readable(pages: DataFrame) -> DataFrame:
+    """The pages with ``readable``: false for text of mostly symbols, capitals, odd words or few different ones; null without words."""
+    html = F.col("html") if "html" in pages.columns else F.lit(None).cast("string")
+    text = F.regexp_replace(html, r"(?is)<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+    pages = pages.withColumn("_text", text).withColumn("_words", F.filter(F.split("_text", r"\s+"), lambda w: w != ""))
+    pages = pages.withColumns({"_n": F.size("_words"), "_chars": F.length(F.array_join("_words", ""))})
+    count = lambda characters: F.length("_text") - F.length(F.translate("_text", characters, ""))
+    n, chars = F.col("_n"), F.col("_chars")
+    odd = ((count("#*$%&|<>") > 0.2 * n) | (count("!") > 0.3 * n) | (count(_CAPITALS) > 0.3 * chars) | ~chars.between(2 * n, 15 * n)
+           | (F.size(F.array_distinct("_words")) < 0.25 * F.least(n, F.lit(2000))))
+    return pages.withColumn("readable", F.when(n > 0, ~odd))
+
+
 def _share(pages: DataFrame, keys: list[str]) -> DataFrame:
-    return pages.groupBy(*keys).agg(F.sum("allowed").alias("allowed"), F.sum("labelled").alias("labelled"))
+    return pages.groupBy(*keys).agg(F.sum("readable").alias("readable"), F.sum("labelled").alias("labelled"))
 
 
 def _smoothed(table: DataFrame, parent: DataFrame | float, keys: list[str]) -> DataFrame:
-    """``keys`` and the smoothed share of allowed pages, with similar branches merged into their parent."""
+    """``keys`` and the smoothed share of readable pages, with similar branches merged into their parent."""
     joined = table.join(parent, keys[:-1]) if isinstance(parent, DataFrame) else table.withColumn("share", F.lit(parent))
-    own = (F.col("allowed") + PRIOR_PAGES * F.col("share")) / (F.col("labelled") + PRIOR_PAGES)
+    own = (F.col("readable") + PRIOR_PAGES * F.col("share")) / (F.col("labelled") + PRIOR_PAGES)
     chance = F.sqrt(F.col("share") * (1 - F.col("share")) * F.col("labelled"))
-    similar = F.abs(F.col("allowed") - F.col("labelled") * F.col("share")) <= SIMILAR_DEVIATIONS * chance
+    similar = F.abs(F.col("readable") - F.col("labelled") * F.col("share")) <= SIMILAR_DEVIATIONS * chance
     return joined.select(*keys, F.when(similar, F.col("share")).otherwise(own).alias("share"))
 
 
@@ -62,26 +77,29 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULE
     """``page_id, host, path, rule, verdict, allowed_share`` for every page row.
 
     ``verdict`` is the longest fitting rule's, or else "block" if the template's smoothed share
-    of allowed pages is below ``BLOCK_BELOW``, and "allow" otherwise. ``rule`` is null where
+    of readable pages (``allowed_share``) is below ``BLOCK_BELOW``, and "allow" otherwise. Pages
+    without ``html`` count for no template. ``rule`` is null where
     none fits. A null url, or one without ``://``, has an empty host and path. Null and
     repeated ids are passed through. The rules become part of the query plan, so they should
     number in the hundreds at most.
     """
     host, path = url_parts(F.coalesce("url", F.lit("")))
-    parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
+    parsed = _with_readable(pages).select("page_id", host.alias("host"), path.alias("path"), "readable")
     parsed = parsed.withColumns({"rule": _deciding_rule(rules, 0), "ruled": _deciding_rule(rules, 1)})
     segment = lambda n: F.regexp_replace(F.coalesce(F.get(F.split("path", "/", 4), F.lit(n)), F.lit("")), r"^.*\d.*$", "*")
     parsed = parsed.withColumns({"first": segment(1), "second": segment(2)})
-    counts = parsed.groupBy("host", "first", "second").agg(
-        F.count("*").alias("n"), F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "allow").alias("allowed"))
+    labelled, parsed = parsed, parsed.drop("readable")
+    counts = labelled.groupBy("host", "first", "second").agg(
+        F.count("*").alias("n"), F.count("readable").alias("labelled"), F.count_if("readable").alias("readable"))
+    counts = stored(counts, f"{job_dir(pages.sparkSession, 'url-templates')}/counts")  # the texts are read once
+    found = counts.agg(F.coalesce(F.sum("readable"), F.lit(0)), F.coalesce(F.sum("labelled"), F.lit(0))).first()
     # Where most names under a parent are seen about once, they are variables too.
     varied = lambda name: (F.approx_count_distinct(name) > F.greatest(F.lit(VARIED_SEGMENTS), F.sum("n") / 2))
     hosts = counts.groupBy("host").agg(varied("first").alias("any_first"))
     counts = counts.join(hosts, "host").withColumn("top", F.when(F.col("any_first"), "*").otherwise(F.col("first")))
     branches = counts.groupBy("host", "top").agg(varied("second").alias("any_second"))
     counts = counts.join(branches, ["host", "top"]).withColumn("leaf", F.when(F.col("any_second"), "*").otherwise(F.col("second")))
-    ruled = parsed.agg(F.count_if(F.col("ruled") == "allow"), F.count("ruled")).first()
-    share = (ruled[0] + 1) / (ruled[1] + 2)
+    share = (found[0] + 1) / (found[1] + 2)
     for keys in (["host"], ["host", "top"], ["host", "top", "leaf"]):
         share = _smoothed(_share(counts, keys), share, keys)
     templates = counts.select("host", "first", "second", "top", "leaf").join(share, ["host", "top", "leaf"])
