@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ticklake.llm import (decontamination, licenses, line_quality, near_duplicates, piece_encoder, quality_rules,
+from ticklake.llm import (decontamination, license_templates, licenses, line_quality, near_duplicates, piece_encoder, quality_rules,
                           repeated_passages, token_files, toxicity, url_filter)
 from ticklake.llm.fm_index import FMIndex
 from ticklake.llm.range_coder import CorruptBlock, RangeCoder, scaled_frequencies
@@ -143,6 +144,16 @@ def test_licenses(documents):
     assert (found[11].labels, found[12].labels, found[13].labels, found[1].labels) == ("apache-2.0", "copyright,reserved", "", "")
 
 
+def test_whole_licence_texts_need_all_their_terms():
+    scanner = licenses.LicenseScanner(license_templates.PHRASES, license_templates.TEMPLATES)
+    for label in (name for name in license_templates.TEMPLATES if name.endswith("-text")):
+        text = re.sub(r"<<var;\d+>>", "some body", re.sub(r"<<beginOptional>>.*?<<endOptional>>", "", license_templates.TEMPLATES[label][0]))
+        assert label in scanner.scan(text.encode())["labels"].split(",")
+        words = text.split()
+        changed = " ".join(words[:-20] + ["the software shall be used for good not evil"] + words[-20:])
+        assert not {"mit", "bsd", label} & set(scanner.scan(changed.encode())["labels"].split(","))
+
+
 def test_pieces_equal_the_models_own(documents):
     rows = ODD + [(10, "  a  b\n\tc"), (11, "▁x <s> 日本語"), (12, prose(3, 200)), (13, "a\0b\x01c")]
     model = piece_encoder.PieceEncoder(f"{TOKENIZERS}/piece_bpe_32k.model").model
