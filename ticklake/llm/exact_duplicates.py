@@ -3,7 +3,8 @@
 Texts are grouped by length and a hash of their first bytes. Only where such a group has
 several rows is a whole text hashed, and only those rows are grouped and joined again. The
 groups found in the first pass reach the second as a bit mask of fixed size: a wrong bit
-costs one hash more, never a wrong result. Everything runs in Spark's built-in functions.
+costs one hash more, never a wrong result. Large groups of copies are few, so their rows meet
+them by broadcast and stay spread over all tasks. Everything runs in Spark's built-in functions.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from ticklake.session import job_dir
 
 PREFIX_BYTES = 256
 MASK_BITS = 1 << 26  # at most a million words of 64 bits are broadcast
+LARGE_GROUPS = 10_000  # a group is large above this fraction of the rows, so there are fewer large ones
 
 
 def exact_duplicates(documents: DataFrame, all_digests: bool = False) -> DataFrame:
@@ -42,13 +44,19 @@ def exact_duplicates(documents: DataFrame, all_digests: bool = False) -> DataFra
     digest = F.sha2("content", 256)
     rows = rows.select("doc_id", "size", shared.alias("shared"), (digest if all_digests else F.when(shared, digest)).alias("text_sha256"))
     # Row numbers hold still once they are stored.
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), f"{job_dir(documents.sparkSession, 'exact-duplicates')}/rows")
+    path = job_dir(documents.sparkSession, "exact-duplicates")
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), f"{path}/rows")
 
     alone = rows.where("not shared").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
     open_rows = rows.where("shared")
-    groups = open_rows.groupBy("size", "text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("top"), F.count("*").alias("group_size"))
-    judged = open_rows.join(groups, ["size", "text_sha256"]).select(
+    text = ["size", "text_sha256"]
+    groups = open_rows.groupBy(*text).agg(F.max(F.struct("doc_id", "row")).alias("top"), F.count("*").alias("group_size"))
+    groups = stored(groups, f"{path}/groups")
+    n_rows = groups.agg(F.sum("group_size")).first()[0] or 0
+    is_large = F.col("group_size") > n_rows / LARGE_GROUPS
+    large = F.broadcast(groups.where(is_large))
+    judged = open_rows.join(large, text).unionByName(open_rows.join(large, text, "left_anti").join(groups.where(~is_large), text)).select(
         "doc_id", F.col("top.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("top.row")).alias("kept"), "text_sha256")
     return judged.unionByName(alone)
 

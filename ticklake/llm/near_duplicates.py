@@ -166,7 +166,7 @@ class _Search:
         self.hub_pairs = stored(map_batches(pairs.join(bins_a, "a").join(bins_b, "b"), _likely, "a long, b long"), f"{path}/hub_pairs")
         wanted = self.hub_pairs.select(F.explode(F.array("a", "b")).alias("node")).union(self.members.where("size > 2").select("node")).distinct()
         wanted = wanted.join(nodes.select("node", "high", "low"), "node")
-        texts = wanted.join(documents.select(F.col("doc_id").alias("node"), "text"), "node")
+        texts = wanted.join(documents.select(F.col("doc_id").alias("node"), "text"), "node").distinct()  # repeated rows count once
         self.sets = stored(map_batches(texts.select("node", "high", "low", text_bytes()), _sets, "node long, shingles binary"), f"{path}/sets")
 
     def confirm(self, pairs: DataFrame, name: str) -> DataFrame:
@@ -204,16 +204,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Documents link when they share at least ``LINK_PERCENT`` % of their united shingles.
     ``component_id`` is the smallest ``doc_id`` reachable over links; that document is kept.
     A text without words (null, empty, white space) has no shingles and links with nothing. A
-    row without a ``doc_id`` has no component and is kept. Rows that repeat a ``doc_id`` are
-    judged one by one. Columns other than ``doc_id`` and ``text`` are ignored.
+    row without a ``doc_id`` has no component and is kept. Different texts under one ``doc_id``
+    count as one document. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     path = job_dir(documents.sparkSession, "near-duplicates")
     schema = "doc_id long, n_shingles long, high long, low long, bands array<bigint>, bins binary"
     sketched = stored(map_batches(documents.select("doc_id", text_bytes()), _sketches, schema), f"{path}/sketches")
-    classes = sketched.where("doc_id is not null and n_shingles > 0").groupBy("high", "low").agg(F.min("doc_id").alias("node"))
-    classes = stored(classes, f"{path}/classes")
-    first = [sketched.high == classes.high, sketched.low == classes.low, sketched.doc_id == classes.node]
-    nodes = stored(sketched.join(classes, first).select("node", classes.high, classes.low, "bands", "bins"), f"{path}/nodes")
+    # Equal sets have equal sketches, so any row of a class gives the class's own.
+    classes = sketched.where("doc_id is not null and n_shingles > 0").groupBy("high", "low").agg(
+        F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("bins").alias("bins"))
+    nodes = stored(classes, f"{path}/nodes")
+    classes = nodes.select("high", "low", "node")
     search = _Search(documents, nodes, path)
     links = search.confirm(search.hub_pairs, "links")
     components = connected_components(links, f"{path}/components")

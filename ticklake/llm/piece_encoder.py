@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from ticklake.llm.text import REMEMBERED_WORDS, read_table, row_slices, text_bytes
+from ticklake.llm.text import REMEMBERED_WORDS, read_table, row_slices, text_bytes, word_hashes
 from ticklake.llm.workers import map_batches
 
 TEXTS_AT_ONCE = 2048
+CHARACTERS_AT_ONCE = 300_000
 REMEMBERED_PAIRS = 1_000_000
 _SPACE = "▁"
 
@@ -195,8 +196,15 @@ class PieceEncoder:
         if len(self.known) + len(new) > 2 * REMEMBERED_WORDS:
             self.known = dict(self.marks)
             new = list(set().union(*split).difference(self.known))
-        if new:
-            self._add_words(new)
+        part, size = [], 0
+        for word in new:
+            part.append(word)
+            size += len(word)
+            if size >= CHARACTERS_AT_ONCE:
+                self._add_words(part)
+                part, size = [], 0
+        if part:
+            self._add_words(part)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4") for words in split]
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -223,6 +231,7 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if model_file not in _encoders:
+            word_hashes.clear()  # of earlier work in this process
             _encoders[model_file] = PieceEncoder(model_file)
         encoder = _encoders[model_file]
         for doc_ids, texts in row_slices(batches, TEXTS_AT_ONCE):

@@ -27,7 +27,6 @@ from ticklake.session import job_dir
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 
-_PLACE = np.uint64(63)  # more than the groups of one window, so places within it differ
 _RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 
 
@@ -37,14 +36,15 @@ def _anchors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     windows = window_hashes(hashes, WINDOW_WORDS)
     if not len(windows):
         return windows, windows, np.empty(0, np.int64)
-    # The low bits of a group's hash give way to its place, so that the smallest value tells where it stands.
+    # Of equal hashes in a window the leftmost counts, so equal windows never share an anchor place.
     groups = window_hashes(hashes, ANCHOR_WORDS)
-    least = (groups & ~_PLACE) | (np.arange(len(groups), dtype=np.uint64) & _PLACE)
+    place = np.arange(len(groups))
     width, size = WINDOW_WORDS - ANCHOR_WORDS + 1, 1
+    earlier = lambda a, b: np.where(groups[a] <= groups[b], a, b)
     while 2 * size <= width:
-        least, size = np.minimum(least[:-size], least[size:]), 2 * size
-    least = np.minimum(least[:len(windows)], least[width - size:])
-    return windows, least & ~_PLACE, np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+        place, size = earlier(place[:-size], place[size:]), 2 * size
+    place = earlier(place[:len(windows)], place[width - size:])
+    return windows, groups[place], np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

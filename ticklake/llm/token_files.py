@@ -55,7 +55,8 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(b".,;:!?")
         text = core.decode()
-        if core != word and text and text[-1].isalpha():
+        last = text if text.isascii() else self.tokenizer.normalizer.normalize_str(text)  # a letter may become a letter and a mark
+        if core != word and last[-1:].isalpha():
             value = self[core] + self[word[len(core):]]
         elif core == word and text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
             spelled = text if text.isascii() else "".join(map(self.letters.__getitem__, core))
