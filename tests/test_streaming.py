@@ -118,10 +118,10 @@ def test_new_checkpoint_over_written_tables_is_refused(spark, tmp_path):
 
 def test_last_price_merge_ignores_late_ticks(spark, tmp_path):
     from ticklake.streaming.state import LAST_PRICE_SCHEMA, LastPriceMerger, latest_snapshot
-    merger = LastPriceMerger(str(tmp_path / "lp"))
-    cols = "symbol string, price double, event_ts timestamp, kafka_timestamp timestamp, partition int, offset long"
-    newer = spark.createDataFrame([("A", 2.0, T0 + dt.timedelta(seconds=9), T0, 0, 1)], cols)
-    late = spark.createDataFrame([("A", 1.0, T0 + dt.timedelta(seconds=1), T0 + dt.timedelta(seconds=30), 0, 2)], cols)
+    merger = LastPriceMerger(str(tmp_path / "lp"), LayerPaths(str(tmp_path / "layers")))
+    cols = "symbol string, price double, event_ts timestamp, kafka_timestamp timestamp, partition int, offset long, _change int"
+    newer = spark.createDataFrame([("A", 2.0, T0 + dt.timedelta(seconds=9), T0, 0, 1, 1)], cols)
+    late = spark.createDataFrame([("A", 1.0, T0 + dt.timedelta(seconds=1), T0 + dt.timedelta(seconds=30), 0, 2, 1)], cols)
     merger(newer, 0)
     merger(late, 1)
     merger(late, 1)

@@ -36,6 +36,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
                    help="files (landing) or offsets (topic) per micro-batch")
     p.add_argument("--track-drift", action="store_true")
     p.add_argument("--registry", help="landing folder with schema_versions.parquet to start drift from")
+    p.add_argument("--new-fields", action="store_true", help="give bronze a column for every new payload field")
     p.add_argument("--last-price", action="store_true", help="also maintain the latest price per symbol")
     return p.parse_args(argv)
 
@@ -60,10 +61,10 @@ def main(argv: list[str] | None = None) -> None:
                 seed_versions(spark, args.registry, drift.versions_path)
         on_messages.append(drift)
     if args.last_price:
-        on_silver.append(state.LastPriceMerger(f"{paths.root}/last_price"))
+        on_silver.append(state.LastPriceMerger(f"{paths.root}/last_price", paths))
     query = consumer.start_ingest(messages, paths, trigger_seconds=args.trigger_seconds,
                                   available_now=args.available_now, query_name="ticklake-consumer",
-                                  on_messages=on_messages, on_silver=on_silver)
+                                  on_messages=on_messages, on_silver=on_silver, new_fields=args.new_fields)
     query.awaitTermination()
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticklake.schemas import TICK_PAYLOAD_SCHEMA, TRIGGER_SECONDS
+from ticklake.functions.source_text import payload_values
+from ticklake.schemas import TICK_FIELD_NAMES, TICK_PAYLOAD_SCHEMA, TRIGGER_SECONDS
 
 
 def payload_text(value: Column) -> Column:
@@ -33,10 +34,13 @@ def _whole_value(value: Column, kind: T.DataType) -> Column:
     """The message parsed as ``kind``; NULL unless its text is one JSON value and nothing else.
 
     The parser ignores what follows a complete value. The text is therefore parsed as the
-    first of two array elements, the second being an end mark that must come through.
+    first of two array elements, the second being an end mark that must come through. The mark
+    holds the text's own hash, which no text can hold itself.
     """
-    parsed = F.from_json(F.concat(F.lit("["), payload_text(value), F.lit(f',{{"{_END}":true}}]')), T.ArrayType(kind))
-    ended = lambda items: F.get(items, F.lit(1))[_END].isNotNull() & (F.size(items) == 2)
+    text, mark = payload_text(value), F.xxhash64(payload_text(value))
+    whole = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), mark.cast("string"), F.lit('"}]'))
+    parsed = F.from_json(whole, T.ArrayType(kind), {"allowSingleQuotes": "false"})
+    ended = lambda items: (F.get(items, F.lit(1))[_END].cast("string") == mark.cast("string")) & (F.size(items) == 2)
     return F.transform(F.array(parsed), lambda items: F.when(ended(items), F.get(items, F.lit(0))))[0]
 
 
@@ -46,7 +50,7 @@ def typed_payload(value: Column) -> Column:
     Syntax errors, text after the object and non-objects give NULL; a field of the wrong JSON type
     is NULL on its own while the other fields are kept.
     """
-    return _whole_value(value, T.StructType([*TICK_PAYLOAD_SCHEMA.fields, T.StructField(_END, T.BooleanType())]))
+    return _whole_value(value, T.StructType([*TICK_PAYLOAD_SCHEMA.fields, T.StructField(_END, T.StringType())]))
 
 
 def raw_payload(value: Column) -> Column:
@@ -54,6 +58,25 @@ def raw_payload(value: Column) -> Column:
     return _whole_value(value, T.MapType(T.StringType(), T.VariantType()))
 
 
+def object_text(value: Column) -> Column:
+    """The text of a message that has a payload, else NULL."""
+    return F.when(typed_payload(value).isNotNull(), payload_text(value))
+
+
+def new_field_values(value: Column) -> Column:
+    """``map<field, text>`` of the payload fields that the tick schema does not know.
+
+    A string gives its characters, another value its text as sent; nulls are left out. Only
+    payloads with such fields are scanned for their source text.
+    """
+    known = F.array(*[F.lit(name) for name in TICK_FIELD_NAMES])
+    others = F.size(F.array_except(F.json_object_keys(payload_text(value)), known)) > 0
+    # json_object_keys knows no bare NaN and gives NULL there.
+    found = payload_values(F.when(F.coalesce(others, F.lit(True)), object_text(value)))
+    wanted = F.map_filter(found, lambda k, v: ~F.array_contains(known, k) & (v["kind"] != "null"))
+    return F.transform_values(wanted, lambda _, v: v["text"])
+
+
 def raw_kind(v: Column) -> Column:
     """JSON kind of a raw value: null, string, number, boolean, object or array.
 

@@ -131,14 +131,14 @@ def parse_event_time(df: DataFrame) -> DataFrame:
 
 
 def to_silver(deduped: DataFrame, processed_at: Column | None = None,
-              batch_col: str = "batch_id") -> DataFrame:
-    """Enrich deduplicated valid ticks into silver rows."""
+              batch_col: str = "batch_id", keep: list[str] | None = None) -> DataFrame:
+    """Enrich deduplicated valid ticks into silver rows, with the further columns in ``keep``."""
     processed_at = F.current_timestamp() if processed_at is None else processed_at
     enriched = parse_event_time(enrich_quotes(deduped))
     return enriched.select(
         *TICK_FIELD_NAMES, "kafka_timestamp", "partition", "offset",
         "spread", "mid_price", "event_ts", F.col(batch_col).alias("batch_id"),
-        processed_at.alias("_processed_at"))
+        processed_at.alias("_processed_at"), *(keep or []))
 
 
 def silver_layer(decoded: DataFrame, processed_at: Column | None = None) -> DataFrame:

@@ -33,6 +33,11 @@ def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def priced_ticks(silver: DataFrame) -> DataFrame:
+    """Ticks that count for a volume-weighted price: an event time, a volume above 0 and a finite price."""
+    return silver.where(F.col("event_ts").isNotNull() & (F.col("volume") > 0) & is_finite(F.col("price")))
+
+
 def moving_average(rows: DataFrame, key: str, value: str, order: list[Column],
                    window: int, bucket: Column) -> DataFrame:
     """Mean of ``value`` over each row and the up to ``window - 1`` rows before it per ``key``.

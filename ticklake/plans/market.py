@@ -84,9 +84,7 @@ def last_price_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
 
 def vwap_by_symbol_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Volume-weighted average price per symbol and event-time minute."""
-    s = silver(spark, folder).filter(
-        F.col("event_ts").isNotNull() & F.col("volume").isNotNull() & (F.col("volume") > 0)
-        & market.is_finite(F.col("price")))
+    s = market.priced_ticks(silver(spark, folder))
     return (s.groupBy("symbol", utc_minute(F.col("event_ts")).alias("minute"))
             .agg((F.sum(F.col("price") * F.col("volume")) / exact_sum("volume").cast("double")).alias("vwap"),
                  sum_volume().alias("total_volume"),

@@ -15,20 +15,27 @@ from ticklake.functions.numbers import error_rate_pct, exact_sum, long_or_null
 from ticklake.operators.ingest import routing_rule
 from ticklake.operators.sequence import running_last, running_total
 from ticklake.plans.registry import typed_versions
-from ticklake.schemas import BASELINE_FIELDS, LAYER_SCHEMAS
+from ticklake.schemas import BASELINE_FIELDS, SILVER_SCHEMA
 from ticklake.session import job_dir
-from ticklake.sinks.tables import WRITE_ID, overwrite_table, read_table, scan_layer
+from ticklake.sinks.tables import WRITE_ID, overwrite_table, read_folders, read_table, scan_layer
 from ticklake.sources.tables import read_schema_versions
-from ticklake.streaming import consumer, state
-from ticklake.streaming.consumer import LayerPaths, committed_layer
+from ticklake.streaming import consumer, maintenance, state
+from ticklake.streaming.layers import LayerPaths, Snapshot, committed_layer, new_field_column
+
+
+FILES_PER_TRIGGER = 1
 
 
 def ingest_folder(spark: SparkSession, folder: str, on_messages=None, on_silver=None,
-                  paths: LayerPaths | None = None) -> LayerPaths:
-    """Run the consumer over the messages in ``folder`` until all are processed."""
+                  paths: LayerPaths | None = None, new_fields: bool = False) -> LayerPaths:
+    """Run the consumer over the messages in ``folder`` until all are processed.
+
+    Each file of the topic dump is a micro-batch of its own, so a long backlog is never held
+    at once.
+    """
     paths = paths or LayerPaths(job_dir(spark, "ingest"))
-    consumer.run_to_end(consumer.read_message_files(spark, folder), paths,
-                        on_messages=on_messages, on_silver=on_silver)
+    consumer.run_to_end(consumer.read_message_files(spark, folder, max_files_per_trigger=FILES_PER_TRIGGER), paths,
+                        on_messages=on_messages, on_silver=on_silver, new_fields=new_fields)
     return paths
 
 
@@ -45,13 +52,13 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     Dropped duplicates are counted from bronze alone (valid rows whose batch and event id
     already had an earlier row), so the check does not trust the silver writer.
     """
-    paths = ingest_folder(spark, folder)
-    bronze = committed_layer(spark, paths, "bronze").withColumn("batch_id", F.col("_batch_id"))
+    layers = Snapshot(spark, ingest_folder(spark, folder))
+    bronze = layers.read("bronze").withColumn("batch_id", F.col("_batch_id"))
     ids = (bronze.groupBy("batch_id", routing_rule().alias("_ok"), "event_id").agg(F.count(F.lit(1)).alias("n")))
     b = ids.groupBy("batch_id").agg(F.sum("n").cast("long").alias("bronze_rows"),
                                     F.sum(F.when(F.col("_ok"), F.col("n") - 1).otherwise(0)).cast("long").alias("dup_rows"))
-    s = committed_layer(spark, paths, "silver").groupBy("batch_id").agg(F.count(F.lit(1)).alias("silver_rows"))
-    d = committed_layer(spark, paths, "dlq").groupBy("batch_id").agg(F.count(F.lit(1)).alias("dlq_rows"))
+    s = layers.read("silver").groupBy("batch_id").agg(F.count(F.lit(1)).alias("silver_rows"))
+    d = layers.read("dlq").groupBy("batch_id").agg(F.count(F.lit(1)).alias("dlq_rows"))
     out = (b.join(s, "batch_id", "left").join(d, "batch_id", "left")
            .select("batch_id", "bronze_rows", F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"),
                    F.coalesce("dlq_rows", F.lit(0)).alias("dlq_rows"), "dup_rows"))
@@ -61,9 +68,8 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def layer_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read each stored layer by its declared schema (a layer never written is empty) and
     count its rows."""
-    paths = ingest_folder(spark, folder)
-    where = {"bronze": paths.bronze, "silver": paths.silver, "dlq": paths.dlq}
-    counts = [scan_layer(spark, where[name], LAYER_SCHEMAS[name])
+    layers = Snapshot(spark, ingest_folder(spark, folder))
+    counts = [layers.read(name)
               .agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("layer"), "n_rows")
               for name in ("bronze", "silver", "dlq")]
     out = counts[0]
@@ -120,8 +126,9 @@ def running_volume_by_exchange_stream(spark: SparkSession, folder: str) -> DataF
 def last_price_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The table of latest price per symbol after merging every micro-batch."""
     root = job_dir(spark, "last_price")
-    merger = state.LastPriceMerger(f"{root}/last_price")
-    ingest_folder(spark, folder, on_silver=[merger], paths=LayerPaths(f"{root}/layers"))
+    paths = LayerPaths(f"{root}/layers")
+    merger = state.LastPriceMerger(f"{root}/last_price", paths)
+    ingest_folder(spark, folder, on_silver=[merger], paths=paths)
     snap = state.latest_snapshot(spark, merger.path, state.LAST_PRICE_SCHEMA)
     return snap.select("symbol", "last_price", "last_event_ts", "last_partition", "last_offset")
 
@@ -164,15 +171,15 @@ def registry_drift_stream(spark: SparkSession, folder: str) -> DataFrame:
     return versions.filter(F.col(WRITE_ID) >= 0).select("id", "version", "fields", "batch_id")
 
 
-def processing_time_batches(spark: SparkSession, folder: str, trigger_seconds: int = 10) -> DataFrame:
-    """Silver rows when each micro-batch of a processing-time trigger is one batch.
+def processing_time_batches(spark: SparkSession, folder: str, trigger_seconds: int = 1) -> DataFrame:
+    """Silver rows of a consumer that runs with a processing-time trigger, as a live one does.
 
-    The consumer runs with a ``trigger_seconds`` trigger and deduplicates per micro-batch,
-    as a live consumer does; ``batch_id`` is the micro-batch number.
+    Every ``trigger_seconds`` it takes the next file that has landed. An event id may stand once
+    in each 10-second window of a micro-batch, so events that reuse an id later on all stay.
     """
     paths = LayerPaths(job_dir(spark, "trigger_batches"))
-    q = consumer.start_ingest(consumer.read_message_files(spark, folder), paths,
-                              trigger_seconds=trigger_seconds, batch_scope="trigger")
+    messages = consumer.read_message_files(spark, folder, max_files_per_trigger=FILES_PER_TRIGGER)
+    q = consumer.start_ingest(messages, paths, trigger_seconds=trigger_seconds, batch_scope="trigger")
     try:
         q.processAllAvailable()
     finally:
@@ -181,20 +188,63 @@ def processing_time_batches(spark: SparkSession, folder: str, trigger_seconds: i
 
 
 def transactional_layer_commit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per committed micro-batch, the rows each layer shows to readers.
+    """Per committed micro-batch, the rows that readers see in each layer.
 
     Readers see a micro-batch only once its commit row exists, and then in all three
-    layers at once; the counts here match the commit row's own counts.
+    layers at once. All counts here come from one snapshot, and match the commit row's own.
     """
-    paths = ingest_folder(spark, folder)
-    commits = read_table(spark, paths.commits, consumer.COMMIT_SCHEMA)
-    def count(layer: str, name: str) -> DataFrame:
-        return committed_layer(spark, paths, layer).groupBy(WRITE_ID).agg(F.count(F.lit(1)).alias(name))
-    seen = (commits.join(count("bronze", "bronze_seen"), WRITE_ID, "left")
-            .join(count("silver", "silver_seen"), WRITE_ID, "left")
-            .join(count("dlq", "dlq_seen"), WRITE_ID, "left"))
+    layers = Snapshot(spark, ingest_folder(spark, folder))
+    seen = spark.createDataFrame(layers.commits, consumer.COMMIT_SCHEMA)
+    for name in ("bronze", "silver", "dlq"):
+        # The files of a micro-batch lie under its number.
+        if layers.folders(name):
+            write = F.regexp_extract("_metadata.file_path", f"{WRITE_ID}=([0-9]+)", 1).cast("long").alias(WRITE_ID)
+            files = read_folders(spark, layers.folders(name), "partition int").select(write)
+            seen = seen.join(files.groupBy(WRITE_ID).agg(F.count("*").alias(f"{name}_seen")), WRITE_ID, "left")
+        else:
+            seen = seen.withColumn(f"{name}_seen", F.lit(0))
     return seen.select(WRITE_ID, "bronze_rows", "silver_rows", "dlq_rows",
-                       F.coalesce("bronze_seen", F.lit(0)).alias("bronze_seen"),
-                       F.coalesce("silver_seen", F.lit(0)).alias("silver_seen"),
-                       F.coalesce("dlq_seen", F.lit(0)).alias("dlq_seen"), "committed_at")
+                       *[F.coalesce(f"{n}_seen", F.lit(0)).alias(f"{n}_seen") for n in ("bronze", "silver", "dlq")], "committed_at")
+
+
+def hourly_volume_stream(spark: SparkSession, folder: str, delay_seconds: int = 300) -> DataFrame:
+    """Hourly volume per symbol by event time, with ticks that came too late counted apart."""
+    root = job_dir(spark, "hourly_volume")
+    paths, hours = LayerPaths(f"{root}/layers"), state.HourlyVolumes(f"{root}/hours", delay_seconds)
+    ingest_folder(spark, folder, on_silver=[hours], paths=paths)
+    return hours.read(spark, paths)
+
+
+def vwap_by_symbol_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume-weighted price per symbol and minute, kept up to date by every micro-batch."""
+    root = job_dir(spark, "vwap")
+    paths, minutes = LayerPaths(f"{root}/layers"), state.MinuteVolumes(f"{root}/minutes")
+    ingest_folder(spark, folder, on_silver=[minutes], paths=paths)
+    return minutes.read(spark, paths)
+
+
+def layer_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest, merge the small files of all micro-batches, and read every stored row back."""
+    paths = ingest_folder(spark, folder)
+    maintenance.compact(spark, paths)
+    layers, columns = Snapshot(spark, paths), ["partition", "offset", "batch_id", "symbol", "exchange", "price", "volume"]
+    bronze = layers.read("bronze").withColumnRenamed("_batch_id", "batch_id")
+    rows = [("bronze", bronze), ("silver", layers.read("silver")), ("dlq", layers.read("dlq"))]
+    first, second, third = (df.select(F.lit(name).alias("layer"), *columns) for name, df in rows)
+    return first.unionByName(second).unionByName(third)
+
+
+def dead_letter_redrive(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest, then move dead letters whose only fault is a quoted price into silver; the rows moved."""
+    paths = ingest_folder(spark, folder)
+    added = maintenance.redrive_dead_letters(spark, paths)
+    return read_folders(spark, [added] if added else [], SILVER_SCHEMA).select("partition", "offset", "batch_id", "event_id", "symbol", "price", "volume", "exchange", "spread", "mid_price", "event_ts")
+
 
+def evolved_bronze_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest into a bronze table that grows a column for each new payload field; their values, read back."""
+    layers = Snapshot(spark, ingest_folder(spark, folder, new_fields=True))
+    values = F.array(*[F.struct(F.lit(n).alias("field_name"), F.col(f"`{new_field_column(n)}`").alias("field_value")) for n in layers.new_fields])
+    if not layers.new_fields:
+        values = F.array().cast("array<struct<field_name:string,field_value:string>>")
+    return layers.read("bronze", new_fields=True).select("partition", "offset", F.inline(values)).where("field_value is not null")

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 FORMAT = "parquet"
 WRITE_ID = "_write_id"
 FOLDER_CHARS = 50
-OFFSETS_PER_BLOCK = 1_000_000
+ROWS_PER_FILE = 2_000_000
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -49,28 +49,36 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
 
 def replace_write(df: DataFrame, path: str, write_id: int, partition_by: list[str]) -> None:
-    """Write the rows of one write id into ``<path>/_write_id=<id>``, replacing that
-    folder, with a folder per value of ``partition_by`` inside it.
+    """Write the rows of one write id into ``<path>/_write_id=<id>``, replacing that folder.
 
     Readers of ``path`` see ``_write_id`` as a partition column. This is the same replay
     guarantee as ``replace_partitions`` for a single write id, without Spark's staging and
     per-partition rename pass.
+    """
+    write_folders(df.drop(WRITE_ID), f"{path}/{WRITE_ID}={int(write_id)}", partition_by)
+
+
+def write_folders(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``rows`` to ``path``, replacing it, with a folder per value of ``partition_by``.
 
     Folders are named by ``<column>_folder``, the first ``FOLDER_CHARS`` characters of the
     value: a file system bounds names and cannot hold an empty one. The exact value stays in
-    the files. Rows are dealt by folder and block of offsets, so a busy symbol is split over
-    several tasks and a rare one lands in one file, or few.
+    the files. A folder gets one file for every ``ROWS_PER_FILE`` rows: only folders with more
+    are split over several tasks, and these are few, so their counts are broadcast. ``rows``
+    is read twice; pass rows that are cached or stored.
     """
-    rows = df.drop(WRITE_ID)
     folders = {f"{c}_folder": F.substring(F.col(c).cast("string"), 1, FOLDER_CHARS) for c in partition_by}
-    if folders:
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        block = [F.floor(F.col("offset") / OFFSETS_PER_BLOCK)] if "offset" in df.columns else []
-        rows = rows.withColumns(folders).repartition(tasks, *folders, *block)
-    w = rows.write.mode("overwrite").format(FORMAT)
-    if folders:
-        w = w.partitionBy(*folders)
-    w.save(f"{path}/{WRITE_ID}={int(write_id)}")
+    if not folders:
+        rows.hint("rebalance").write.mode("overwrite").format(FORMAT).save(path)
+        return
+    key = F.xxhash64(*folders)
+    rows = rows.withColumns(folders).withColumn("_folder_key", key)
+    large = rows.groupBy("_folder_key").agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_files")).where("_files > 1")
+    spread = ["offset"] if "offset" in rows.columns else rows.columns
+    part = F.pmod(F.xxhash64(*spread), F.coalesce("_files", F.lit(1)))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.join(F.broadcast(large), "_folder_key", "left").withColumn("_part", part).repartition(tasks, "_folder_key", "_part")
+    rows.drop("_folder_key", "_files", "_part").write.mode("overwrite").format(FORMAT).partitionBy(*folders).save(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -88,6 +96,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def read_folders(spark: SparkSession, folders: list[str], schema: T.StructType | str) -> DataFrame:
+    """The rows of several write folders together, each with or without folders per value inside."""
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
+
+
+def write_ids(spark: SparkSession, path: str) -> list[int]:
+    """The write ids that a table has folders for, from one listing of its root."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in files.listStatus(root)] if files.exists(root) else []
+    return sorted(int(n.split("=")[1]) for n in names if n.startswith(f"{WRITE_ID}="))
+
+
 def scan_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored layer by its declared schema; a layer never written reads as empty.
 

@@ -3,18 +3,17 @@ dead letters, with exactly-once tables on plain Parquet.
 
 How a micro-batch is written (``foreachBatch``):
 
-1. The batch is decoded once and kept in memory for the three writes.
+1. The batch is decoded once and cached for the three writes.
 2. Bronze, dead letters and silver are written into a folder per micro-batch number (the
    leading partition ``_write_id``), replacing that folder, so a retried micro-batch
    replaces its own rows instead of adding them again.
-3. A commit row for the micro-batch is written last. Readers go through
-   ``committed_layer``, which keeps only rows of committed micro-batches, so a reader never
-   sees one layer ahead of another (a batch half written when a job died is invisible until
-   its retry commits it).
+3. A commit row for the micro-batch is written last. Readers go through ``layers.Snapshot``,
+   which keeps only rows of committed micro-batches, so a reader never sees one layer ahead of
+   another (a batch half written when a job died is invisible until its retry commits it).
 
-Deduplication is per ``batch_id`` (the 10-second window of broker time). When a window's
-messages arrive in more than one micro-batch, a later micro-batch drops the ids that an
-earlier committed micro-batch already wrote for that window.
+Deduplication is per ``batch_id`` (the 10-second window of broker time), and the earliest
+arrival survives in whatever order messages come. When a later micro-batch brings an earlier
+arrival than the one stored, it stores that one and marks the other as replaced.
 
 One query and one checkpoint feed all three layers, so they always reconcile.
 """
@@ -22,25 +21,18 @@ One query and one checkpoint feed all three layers, so they always reconcile.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ticklake.functions.payload import new_field_values
 from ticklake.operators import ingest
-from ticklake.schemas import BRONZE_SCHEMA, DLQ_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
-from ticklake.sinks.tables import WRITE_ID, read_table, replace_partitions, replace_write, table_exists
-
-COMMIT_SCHEMA = T.StructType([
-    T.StructField(WRITE_ID, T.LongType()),
-    T.StructField("bronze_rows", T.LongType()),
-    T.StructField("silver_rows", T.LongType()),
-    T.StructField("dlq_rows", T.LongType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
-
+from ticklake.schemas import BRONZE_COLUMNS, MESSAGE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
+from ticklake.sinks.tables import WRITE_ID, read_folders, read_table, replace_partitions, replace_write, table_exists
+from ticklake.streaming.layers import (COMMIT_SCHEMA, LAYER_PARTITIONS, MESSAGE_KEY, LayerPaths, committed_layer, new_field_column,
+                                       read_commits, read_generation)
 
 BATCH_COUNTS_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -51,45 +43,6 @@ BATCH_COUNTS_SCHEMA = T.StructType([
 ])
 
 
-@dataclass(frozen=True)
-class LayerPaths:
-    """Locations of the layers written by one consumer, under one root folder."""
-
-    root: str
-
-    @property
-    def bronze(self) -> str:
-        return f"{self.root}/bronze"
-
-    @property
-    def silver(self) -> str:
-        return f"{self.root}/silver"
-
-    @property
-    def dlq(self) -> str:
-        return f"{self.root}/dead_letters"
-
-    @property
-    def commits(self) -> str:
-        return f"{self.root}/_commits"
-
-    @property
-    def batch_counts(self) -> str:
-        return f"{self.root}/_batch_counts"
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
-
-
-# Partition columns of each layer below the leading write id.
-LAYER_PARTITIONS = {
-    "bronze": ["exchange", "schema_version"],
-    "silver": ["symbol"],
-    "dlq": [],
-}
-
-
 def read_message_files(spark: SparkSession, folder: str, glob: str = "tick_messages.parquet",
                        max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """Messages landing as Parquet files in ``folder``, read as a stream with the envelope
@@ -131,46 +84,40 @@ def committed_ids(spark: SparkSession, paths: LayerPaths) -> DataFrame:
     return read_table(spark, paths.commits, COMMIT_SCHEMA).select(WRITE_ID).distinct()
 
 
-def committed_layer(spark: SparkSession, paths: LayerPaths, layer: str) -> DataFrame:
-    """Rows of a layer from committed micro-batches only, with the layer's declared columns
-    (plus ``_write_id``). A layer never written reads as empty."""
-    schema = {"bronze": BRONZE_SCHEMA, "silver": SILVER_SCHEMA, "dlq": DLQ_SCHEMA}[layer]
-    path = {"bronze": paths.bronze, "silver": paths.silver, "dlq": paths.dlq}[layer]
-    full = T.StructType(list(schema.fields) + [T.StructField(WRITE_ID, T.LongType())])
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], full)
-    rows = read_table(spark, path, full).select(*full.names)
-    return rows.join(committed_ids(spark, paths), WRITE_ID, "left_semi")
-
-
 class LayerWriter:
     """The ``foreachBatch`` function of the consumer.
 
-    ``batch_scope`` chooses what one deduplication batch is: ``"broker_time"`` (the
-    10-second window of the message timestamp) or ``"trigger"`` (the micro-batch itself).
+    ``batch_scope`` chooses where an event id may stand once: ``"broker_time"`` (in each
+    10-second window of the message timestamp, over all micro-batches) or ``"trigger"`` (in
+    each such window of one micro-batch).
 
     ``on_messages`` and ``on_silver`` are further sinks of the same micro-batch, called with
-    the raw messages or the micro-batch's silver rows and the micro-batch number. They run
-    before the commit row, so if one fails the whole micro-batch is retried; each must
-    replace its own output for a micro-batch number it has seen before.
+    the micro-batch number and the raw messages, or the changes to silver: its new rows with
+    ``_change`` 1, and stored rows that these replace with ``_change`` -1. They run before the
+    commit row, so if one fails the whole micro-batch is retried; each must replace its own
+    output for a micro-batch number it has seen before.
+
+    With ``new_fields``, bronze gets a text column for every payload field that the tick
+    schema does not know, from the first micro-batch that shows it.
     """
 
     def __init__(self, paths: LayerPaths, batch_scope: str = "broker_time",
                  on_messages: list[Callable[[DataFrame, int], None]] | None = None,
-                 on_silver: list[Callable[[DataFrame, int], None]] | None = None):
+                 on_silver: list[Callable[[DataFrame, int], None]] | None = None, new_fields: bool = False):
         self.paths = paths
         self.batch_scope = batch_scope
         self.on_messages = list(on_messages or [])
         self.on_silver = list(on_silver or [])
+        self.new_fields = new_fields
+        self.commits: dict[int, tuple] | None = None  # what earlier micro-batches wrote, read once and then kept up to date
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        if table_exists(spark, f"{self.paths.commits}/{WRITE_ID}={epoch_id}"):
+        if self.commits is None:
+            self.commits = {c[WRITE_ID]: (c.first_batch, c.last_batch, c.silver_rows, c.replaced_rows) for c in read_commits(spark, self.paths)}
+        if epoch_id in self.commits:
             return  # replayed after its commit: readers may be using these files
-        decoded = ingest.decode_messages(batch)
-        if self.batch_scope == "trigger":
-            decoded = decoded.withColumn("batch_id", F.lit(epoch_id).cast("long"))
-        decoded = decoded.withColumn(WRITE_ID, F.lit(epoch_id).cast("long")).persist()
+        decoded = ingest.decode_messages(batch).withColumn(WRITE_ID, F.lit(epoch_id).cast("long")).persist()
         try:
             if decoded.isEmpty():
                 return
@@ -182,71 +129,88 @@ class LayerWriter:
 
     def _write(self, spark: SparkSession, decoded: DataFrame, epoch_id: int) -> None:
         p = self.paths
-        replace_write(ingest.bronze_layer(decoded), p.bronze, epoch_id, LAYER_PARTITIONS["bronze"])
-
-        rejects = ingest.dead_letters(decoded)
-        if not rejects.isEmpty():
-            replace_write(rejects, p.dlq, epoch_id, LAYER_PARTITIONS["dlq"])
+        fields = self._write_bronze(decoded, epoch_id)
+        totals = decoded.agg(F.count("*").alias("bronze"), F.count_if(~ingest.routing_rule()).alias("dlq"),
+                             F.min("batch_id").alias("first"), F.max("batch_id").alias("last")).first()
+        if totals.dlq:
+            replace_write(ingest.dead_letters(decoded), p.dlq, epoch_id, LAYER_PARTITIONS["dlq"])
 
         survivors = ingest.dedupe_in_batch(ingest.valid_ticks(decoded))
-        earlier = self._earlier_silver_keys(spark, decoded, epoch_id)
-        if earlier is not None:
-            survivors = survivors.join(
-                earlier, (survivors["batch_id"] == earlier["_eb"]) & survivors["event_id"].eqNullSafe(earlier["_ee"]),
-                "left_anti")
-        silver = ingest.to_silver(survivors).withColumn(WRITE_ID, F.lit(epoch_id).cast("long")).persist()
+        stored = self._stored_survivors(spark, totals.first, totals.last)
+        order = F.struct(*ingest.ARRIVAL_ORDER)
+        if stored is not None:
+            stored = stored.select(F.col("batch_id").alias("_b"), F.col("event_id").alias("_e"), order.alias("_stored"))
+            same = (F.col("batch_id") == F.col("_b")) & F.col("event_id").eqNullSafe(F.col("_e"))
+            survivors = survivors.join(stored, same, "left").where(F.col("_stored").isNull() | (F.col("_stored") > order))
+        else:
+            survivors = survivors.withColumn("_stored", F.lit(None).cast(decoded.select(order).schema[0].dataType))
+        silver = ingest.to_silver(survivors, keep=["_stored"]).persist()
         try:
-            written = silver.count()
-            replace_write(silver, p.silver, epoch_id, LAYER_PARTITIONS["silver"])
+            written, replaced = silver.agg(F.count("*"), F.count("_stored")).first()
+            new = silver.select(*SILVER_COLUMNS)
+            replace_write(new, p.silver, epoch_id, LAYER_PARTITIONS["silver"])
+            changes = new.withColumn("_change", F.lit(1))
+            if replaced:
+                marks = silver.where("_stored is not null").select("_stored.partition", "_stored.offset")
+                replace_write(marks, p.replaced, epoch_id, [])
+                gone = self._silver_rows(spark, totals.first, totals.last).join(marks, MESSAGE_KEY, "left_semi")
+                changes = changes.unionByName(gone.select(*SILVER_COLUMNS).withColumn("_change", F.lit(-1)))
             for sink in self.on_silver:
-                sink(silver, epoch_id)
+                sink(changes, epoch_id)
             # Counts per batch window, from the rows in memory rather than a new listing
             # of the written folders.
             replace_write(self._batch_counts(decoded, silver), p.batch_counts, epoch_id, [])
         finally:
             silver.unpersist()
-        totals = decoded.agg(F.count(F.lit(1)).alias("b"), F.count_if(~ingest.routing_rule()).alias("d")).first()
         commit = spark.createDataFrame(
-            [(int(epoch_id), int(totals["b"]), int(written), int(totals["d"]))],
-            "_write_id long, bronze_rows long, silver_rows long, dlq_rows long",
-        ).withColumn("committed_at", F.current_timestamp())
-        replace_partitions(commit, p.commits, [WRITE_ID])
+            [(int(epoch_id), totals.bronze, written, totals.dlq, replaced, totals.first, totals.last, fields, None)], COMMIT_SCHEMA)
+        replace_partitions(commit.withColumn("committed_at", F.current_timestamp()), p.commits, [WRITE_ID])
+        self.commits[epoch_id] = (totals.first, totals.last, written, replaced)
+
+    def _write_bronze(self, decoded: DataFrame, epoch_id: int) -> list[str]:
+        """Write all messages; returns the payload fields beyond the tick schema that got columns."""
+        bronze, names = ingest.bronze_layer(decoded), []
+        if not self.new_fields:
+            replace_write(bronze, self.paths.bronze, epoch_id, LAYER_PARTITIONS["bronze"])
+            return names
+        wide = bronze.withColumn("_new", new_field_values(F.col("_raw"))).persist()
+        try:
+            # As many names as the table gets columns.
+            names = sorted(r[0] for r in wide.select(F.explode(F.map_keys("_new"))).distinct().collect())
+            columns = [F.col("_new")[n].alias(new_field_column(n)) for n in names]
+            replace_write(wide.select(*BRONZE_COLUMNS, *columns), self.paths.bronze, epoch_id, LAYER_PARTITIONS["bronze"])
+        finally:
+            wide.unpersist()
+        return names
 
     @staticmethod
     def _batch_counts(decoded: DataFrame, silver: DataFrame) -> DataFrame:
-        """Rows per batch window written to each layer by this micro-batch."""
+        """Rows per batch window that this micro-batch added to each layer, less those it replaced."""
         layers = (decoded.groupBy("batch_id")
                   .agg(F.count(F.lit(1)).alias("bronze_rows"),
                        F.count_if(~ingest.routing_rule()).alias("dlq_rows")))
-        kept = silver.groupBy("batch_id").agg(F.count(F.lit(1)).alias("silver_rows"))
+        kept = silver.groupBy("batch_id").agg(F.count_if(F.col("_stored").isNull()).alias("silver_rows"))
         return (layers.join(kept, "batch_id", "left")
                 .select("batch_id", "bronze_rows", F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"),
                         "dlq_rows"))
 
-    def _earlier_silver_keys(self, spark: SparkSession, decoded: DataFrame, epoch_id: int) -> DataFrame | None:
-        """``(batch_id, event_id)`` already in silver from earlier committed micro-batches,
-        for the batch windows present in this micro-batch.
+    def _silver_rows(self, spark: SparkSession, first: int, last: int) -> DataFrame | None:
+        """Silver rows of these batch windows, replaced ones included, from the folders that may hold some.
 
-        The per-batch counts name the earlier micro-batches that wrote silver rows for
-        these windows (normally none, or the one before), and only their folders are read,
-        so the cost does not grow with the age of the table.
+        Each commit says which windows its micro-batch spans, so only recent folders are read,
+        however old the table is. Rows that a redrive added count too.
         """
-        p = self.paths
-        if self.batch_scope == "trigger" or not table_exists(spark, p.batch_counts):
-            return None
-        windows = decoded.select("batch_id").distinct()
-        touched = (read_table(spark, p.batch_counts, BATCH_COUNTS_SCHEMA)
-                   .filter((F.col(WRITE_ID) < F.lit(epoch_id)) & (F.col("silver_rows") > 0))
-                   .join(committed_ids(spark, p), WRITE_ID, "left_semi")
-                   .join(windows, "batch_id", "left_semi")
-                   .select(WRITE_ID).distinct())
-        earlier_ids = sorted(int(r[0]) for r in touched.collect())
-        if not earlier_ids:
-            return None
-        folders = [f"{p.silver}/{WRITE_ID}={i}" for i in earlier_ids]
-        earlier = (spark.read.format("parquet").option("basePath", p.silver).load(*folders)
-                   .select(F.col("batch_id").alias("_eb"), F.col("event_id").alias("_ee")))
-        return earlier.join(windows.select(F.col("batch_id").alias("_eb")), "_eb", "left_semi").distinct()
+        folders = [f"{self.paths.silver}/{WRITE_ID}={i}" for i, (low, high, rows, _) in self.commits.items() if rows and low <= last and high >= first]
+        folders += [f"{self.paths.root}/{f}" for f in read_generation(spark, self.paths)["recovered"]]
+        return read_folders(spark, folders, SILVER_SCHEMA).where(F.col("batch_id").between(first, last)) if folders else None
+
+    def _stored_survivors(self, spark: SparkSession, first: int, last: int) -> DataFrame | None:
+        """The rows that stand in silver for these batch windows."""
+        rows = self._silver_rows(spark, first, last) if self.batch_scope == "broker_time" else None
+        marks = [f"{self.paths.replaced}/{WRITE_ID}={i}" for i, (low, high, _, n) in self.commits.items() if n and low <= last and high >= first]
+        if rows is None or not marks:
+            return rows
+        return rows.join(read_folders(spark, marks, "partition int, offset long"), MESSAGE_KEY, "left_anti")
 
 
 def has_rows(spark: SparkSession, path: str) -> bool:
@@ -255,7 +219,7 @@ def has_rows(spark: SparkSession, path: str) -> bool:
 
 def start_ingest(messages: DataFrame, paths: LayerPaths, trigger_seconds: int | None = 10,
                  available_now: bool = False, batch_scope: str = "broker_time",
-                 query_name: str | None = None, on_messages=None, on_silver=None) -> StreamingQuery:
+                 query_name: str | None = None, on_messages=None, on_silver=None, new_fields: bool = False) -> StreamingQuery:
     """Start the consumer over a message stream; returns the running query.
 
     A new checkpoint over layer tables that already hold rows is refused: its micro-batch
@@ -267,7 +231,7 @@ def start_ingest(messages: DataFrame, paths: LayerPaths, trigger_seconds: int |
     fresh = not table_exists(spark, f"{paths.checkpoint}/offsets")
     if fresh and any(has_rows(spark, p) for p in (paths.bronze, paths.silver, paths.dlq)):
         raise RuntimeError(f"refusing to start a new checkpoint over non-empty tables in {paths.root}")
-    writer = (messages.writeStream.foreachBatch(LayerWriter(paths, batch_scope, on_messages, on_silver))
+    writer = (messages.writeStream.foreachBatch(LayerWriter(paths, batch_scope, on_messages, on_silver, new_fields))
               .option("checkpointLocation", paths.checkpoint))
     if query_name:
         writer = writer.queryName(query_name)
@@ -279,10 +243,10 @@ def start_ingest(messages: DataFrame, paths: LayerPaths, trigger_seconds: int |
 
 
 def run_to_end(messages: DataFrame, paths: LayerPaths, batch_scope: str = "broker_time",
-               on_messages=None, on_silver=None) -> None:
+               on_messages=None, on_silver=None, new_fields: bool = False) -> None:
     """Process everything available now and wait for the query to finish."""
     q = start_ingest(messages, paths, available_now=True, batch_scope=batch_scope,
-                     on_messages=on_messages, on_silver=on_silver)
+                     on_messages=on_messages, on_silver=on_silver, new_fields=new_fields)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
