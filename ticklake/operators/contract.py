@@ -19,14 +19,16 @@ from ticklake.functions.checks import (
 from ticklake.functions.payload import (
     batch_id_of,
     is_present,
+    object_text,
     raw_kind,
     raw_payload,
     raw_string,
     raw_text,
     typed_payload,
 )
+from ticklake.functions.source_text import payload_values
 from ticklake.operators.ingest import spread_for_parse
-from ticklake.schemas import BASELINE_FIELDS, REQUIRED_FIELDS
+from ticklake.schemas import BASELINE_FIELDS, REQUIRED_FIELDS, TICK_FIELDS
 
 NEW_FIELD = "NEW_FIELD"
 REMOVED_FIELD = "REMOVED_FIELD"
@@ -140,6 +142,29 @@ def schema_changes(with_m: DataFrame, known: Column | None = None) -> DataFrame:
                     "c.change_type", "c.field_name"))
 
 
+def field_types(messages: DataFrame) -> DataFrame:
+    """How often each payload field came with each JSON type, and whether the baseline declares that type.
+
+    A whole number conforms where a number is declared, and null everywhere. ``conforms`` is
+    NULL for fields that the baseline does not declare.
+    """
+    declared = {"double": "number", "bigint": "integer", "string": "string"}
+    kinds = [x for name, kind in TICK_FIELDS if name in BASELINE_FIELDS for x in (F.lit(name), F.lit(declared[kind.simpleString()]))]
+    found = spread_for_parse(messages).select("timestamp", F.explode(payload_values(object_text(F.col("value")))).alias("field_name", "v"))
+    seen = found.groupBy("field_name", F.col("v.kind").alias("json_type")).agg(
+        F.count("*").alias("n_messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    wanted, given = F.try_element_at(F.create_map(*kinds), F.col("field_name")), F.col("json_type")
+    fits = (given == wanted) | (given == "null") | ((given == "integer") & (wanted == "number"))
+    return seen.withColumn("conforms", F.when(wanted.isNotNull(), fits))
+
+
+def with_source_text(errors: DataFrame, field: str, shown: str) -> DataFrame:
+    """Replace ``shown`` by the field's text as sent where it is an object or array; drops ``value`` and ``_kind_<field>``."""
+    nested = F.col(f"_kind_{field}").isin("object", "array")
+    source = payload_values(F.when(nested, object_text(F.col("value"))))[field]["text"]
+    return errors.withColumn(shown, F.coalesce(source, F.col(shown))).drop("value", f"_kind_{field}")
+
+
 def json_string(text: Column) -> Column:
     """A text as a JSON string literal, quotes included."""
     arr = F.to_json(F.array(text))

@@ -78,6 +78,11 @@ def bronze_dedupe_replays(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, path, STORED_BRONZE_SCHEMA).select(*DEDUPED_BRONZE_COLUMNS)
 
 
+def rebuilt_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver rows of the stored bronze layer, replayed copies ignored."""
+    return ingest.silver_layer(first_writes(read_stored_bronze(spark, folder)).withColumnRenamed("_batch_id", "batch_id"))
+
+
 def silver_rebuild_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver and dead letters from the stored bronze layer, ignoring replays.
 

@@ -95,7 +95,10 @@ def bronze_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 def volume_by_exchange(spark: SparkSession, folder: str) -> DataFrame:
     """Traded volume and tick count per exact exchange text over silver ticks."""
-    s = silver(spark, folder).filter(F.col("exchange").isNotNull())
-    return (s.groupBy("exchange")
+    return exchange_volume(silver(spark, folder))
+
+
+def exchange_volume(ticks: DataFrame) -> DataFrame:
+    return (ticks.where("exchange is not null").groupBy("exchange")
             .agg(long_or_null(exact_sum("volume")).alias("total_volume"),
                  F.count(F.lit(1)).alias("n_ticks")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.numbers import exact_sum, long_or_null, percent
 from ticklake.functions.timeutil import micros_between, utc_day, utc_hour, utc_minute
 from ticklake.operators import market
+from ticklake.operators.quotes import standing_quotes
 from ticklake.plans.ingest import silver
 from ticklake.session import shared_dir
 
@@ -91,6 +92,11 @@ def vwap_by_symbol_minute(spark: SparkSession, folder: str) -> DataFrame:
                  F.count(F.lit(1)).alias("n_ticks")))
 
 
+def consolidated_best_quote(spark: SparkSession, folder: str) -> DataFrame:
+    """The best bid and ask over all exchanges at every quoted silver tick."""
+    return standing_quotes(silver(spark, folder))
+
+
 def moving_average_price(spark: SparkSession, folder: str, window: int = 20, ranges: int | None = None) -> DataFrame:
     """Mean price of each tick and the up to ``window - 1`` ticks before it, per symbol.
 

@@ -1,7 +1,8 @@
 """Monitoring jobs: the health figures and panels of the monitor, as Spark queries.
 
-The figures are computed in one pass over the decoded messages, so bronze, silver and
-dead-letter counts always describe the same state. Recent-row panels are top-k queries.
+Figures over a topic dump are computed in one pass over the decoded messages; the dashboard
+reads one snapshot of the stored layers. Either way all counts describe the same state.
+Recent-row panels are top-k queries.
 """
 
 from __future__ import annotations
@@ -9,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.operators import monitor
+from ticklake.operators import contract, market, monitor
 from ticklake.plans import contract as contract_plans
-from ticklake.plans.ingest import decoded, rejects, silver
-from ticklake.plans.market import last_price_by_symbol
-from ticklake.plans.ingest import volume_by_exchange
+from ticklake.plans.ingest import decoded, exchange_volume, rejects, silver
+from ticklake.plans.streams import ingest_folder
+from ticklake.session import job_dir
+from ticklake.sinks.tables import overwrite_table
+from ticklake.streaming.layers import Snapshot
 
 
 def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,43 +51,61 @@ def recent_window(spark: SparkSession, folder: str, n: int = 500) -> DataFrame:
     return monitor.latest_rows(silver(spark, folder).select(*cols), n)
 
 
-def recent_silver(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
-    """The latest silver events with the monitor's display columns, oldest first."""
-    s = silver(spark, folder)
+def silver_panel(s: DataFrame, n: int = 20) -> DataFrame:
     shown = monitor.existing_columns(s, monitor.silver_panel_columns())
     return monitor.latest_rows(s, n).select("partition", "offset", *shown)
 
 
-def recent_rejects(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """The latest dead letters with the monitor's display columns, oldest first."""
-    d = rejects(spark, folder)
+def recent_silver(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The latest silver events with the monitor's display columns, oldest first."""
+    return silver_panel(silver(spark, folder), n)
+
+
+def reject_panel(d: DataFrame, n: int = 10) -> DataFrame:
     shown = monitor.existing_columns(d, monitor.reject_panel_columns())
     return monitor.latest_rows(d, n).select("partition", "offset", *shown)
 
 
+def recent_rejects(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The latest dead letters with the monitor's display columns, oldest first."""
+    return reject_panel(rejects(spark, folder), n)
+
+
 def recent_schema_changes(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
     """The newest evolution log rows, newest batch first."""
-    log = contract_plans.evolution_log(spark, folder)
+    return schema_panel(contract_plans.evolution_log(spark, folder), n)
+
+
+def schema_panel(log: DataFrame, n: int = 50) -> DataFrame:
     return (log.orderBy(F.col("batch_id").desc(), F.col("change_type").asc_nulls_first(),
                         F.col("field_name").asc_nulls_first(), F.col("event_id").asc_nulls_first())
             .limit(n).select("batch_id", "change_type", "field_name", "event_id", "n_events"))
 
 
-def dashboard_panels(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The monitor's panels, each a DataFrame computed by its own query."""
+def dashboard_panels(layers: Snapshot) -> dict[str, DataFrame]:
+    """The monitor's panels, all from one snapshot of the stored layers."""
+    ticks = layers.read("silver")
+    messages = layers.read("bronze").select(F.col("_raw").alias("value"), F.col("kafka_timestamp").alias("timestamp"), "partition", "offset")
+    prices = {"last_price": "price", "last_event_ts": "event_ts",
+              "last_partition": "partition", "last_offset": "offset"}
     return {
-        "recent_silver": recent_silver(spark, folder),
-        "recent_rejects": recent_rejects(spark, folder),
-        "schema_changes": recent_schema_changes(spark, folder),
-        "last_price_by_symbol": last_price_by_symbol(spark, folder),
-        "volume_by_exchange": volume_by_exchange(spark, folder),
+        "recent_silver": silver_panel(ticks),
+        "recent_rejects": reject_panel(layers.read("dlq")),
+        "schema_changes": schema_panel(contract.evolution_log(contract.schema_changes(contract.with_raw_payload(messages)))),
+        "last_price_by_symbol": market.latest_by_symbol(ticks, prices),
+        "volume_by_exchange": exchange_volume(ticks),
     }
 
 
-def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The monitor's headline row: layer counts and error rate from one consistent state.
+def refresh_dashboard(layers: Snapshot, path: str) -> DataFrame:
+    """Store each panel as a table under ``path`` and return the headline row of the same state."""
+    for name, panel in dashboard_panels(layers).items():
+        overwrite_table(panel, f"{path}/{name}")
+    counts = [layers.read(name).agg(F.count("*").alias(f"{name}_rows")) for name in ("bronze", "silver", "dlq")]
+    row = [df.first()[0] for df in counts]
+    return monitor.with_error_rate(layers.spark.createDataFrame([row], "bronze_rows long, silver_rows long, dlq_rows long"))
 
-    The panels are available beside it from ``dashboard_panels``.
-    """
-    return monitor.with_error_rate(_totals(spark, folder)).select(
-        "bronze_rows", "silver_rows", "dlq_rows", "error_rate_pct")
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the topic and refresh the monitor from the stored layers: layer counts and error rate, panels beside them."""
+    return refresh_dashboard(Snapshot(spark, ingest_folder(spark, folder)), job_dir(spark, "dashboard"))

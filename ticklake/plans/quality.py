@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticklake.functions.numbers import percent
-from ticklake.functions.payload import raw_payload
+from ticklake.functions.payload import raw_payload, typed_payload
 from ticklake.functions.timeutil import micros_between, utc_day, utc_hour
 from ticklake.operators.ingest import routing_rule
 from ticklake.plans.ingest import decoded, rejects, silver
@@ -86,9 +86,7 @@ def symbol_key_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Messages whose broker key disagrees with the payload symbol."""
     m = read_messages(spark, folder)
     d = m.select("partition", "offset", F.col("key").cast("string").alias("key_text"),
-                 F.inline(F.array(F.from_json(
-                     F.when(F.is_valid_utf8("value"), F.col("value").cast("string")),
-                     "symbol string", {"mode": "PERMISSIVE"}))))
+                 F.inline(F.array(typed_payload(F.col("value"))))).select("partition", "offset", "key_text", "symbol")
     kind = (F.when(F.col("key_text").isNotNull() & F.col("symbol").isNull(), "key_only")
             .when(F.col("key_text").isNull() & F.col("symbol").isNotNull(), "symbol_only")
             .when(F.col("key_text") != F.col("symbol"), "differ"))
