@@ -187,18 +187,21 @@ def keyed_messages(rows: DataFrame) -> DataFrame:
 
 
 def publish_messages(messages: DataFrame, path: str) -> None:
-    """Write keyed messages to a folder, each key's messages in one place in ``seq`` order."""
-    ordered = messages.repartition("key").sortWithinPartitions("key", "partition", "seq")
-    ordered.write.mode("overwrite").format("parquet").save(path)
+    """Write keyed messages to a folder, in order of key, partition and ``seq`` over its files.
+
+    A busy key, or the messages without one, may span several files in a row.
+    """
+    order = ["key", "partition", "seq"]
+    messages.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").format("parquet").save(path)
 
 
 def publish_to_topic(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Publish keyed messages to a broker topic, acknowledged by all replicas.
 
     Messages of one key go through one task in ``seq`` order, so the broker keeps their
-    order within the key's topic partition.
+    order within the key's topic partition. Messages without a key need no order and are spread.
     """
-    ordered = messages.repartition("key").sortWithinPartitions("key", "partition", "seq")
+    ordered = messages.repartition("key", F.when(F.col("key").isNull(), F.col("seq"))).sortWithinPartitions("key", "partition", "seq")
     (ordered.select("key", "value").write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers)
      .option("kafka.acks", "all").option("kafka.retries", "3")

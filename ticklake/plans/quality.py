@@ -50,12 +50,13 @@ def producer_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def event_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Event ids naming more than one distinct event (different payload bytes).
 
-    Distinct counts run as partial aggregates, so an id reused by every feed restart is
-    pre-counted in each task rather than gathered in one.
+    Payloads are told apart by a strong digest, so they are not shuffled themselves. Distinct
+    counts run as partial aggregates, so an id reused by every feed restart is pre-counted in
+    each task rather than gathered in one.
     """
     d = decoded(spark, folder, keep_raw=True).filter(F.col("event_id").isNotNull())
-    return (d.groupBy("event_id")
-            .agg(F.count(F.lit(1)).alias("n_messages"), F.count_distinct("_raw").alias("n_events"),
+    return (d.withColumn("_digest", F.unhex(F.sha2("_raw", 256))).groupBy("event_id")
+            .agg(F.count(F.lit(1)).alias("n_messages"), F.count_distinct("_digest").alias("n_events"),
                  F.count_distinct("batch_id").alias("n_batches"),
                  F.count_distinct("producer_id").alias("n_producers"),
                  F.min("kafka_timestamp").alias("first_ts"), F.max("kafka_timestamp").alias("last_ts"))
