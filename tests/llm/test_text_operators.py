@@ -177,3 +177,16 @@ def test_url_templates_without_a_rule_are_judged_by_their_texts(spark):
     pages = spark.createDataFrame([page(i) for i in range(120)] + [(120, "http://shop.net/deals/120", None)], "page_id long, url string, html string")
     found = {r.page_id: (r.rule, r.verdict) for r in url_filter.filter_urls(pages).collect()}
     assert found == {i: (None, "block" if i % 2 or i == 120 else "allow") for i in range(121)}
+
+
+def test_url_templates_learn_from_the_rules_of_other_hosts(spark):
+    # Made-up pages: "old" is blocked wherever a rule fits, but deeper, under "docs", it is allowed.
+    rules = (("ruled.com", "/", "allow"), ("ruled.com", "/old/", "block"))
+    paths = ("old/{}", "new/{}", "docs/old/{}", "docs/a/b/c/old/{}")
+    urls = [f"http://{host}/{path.format(i)}" for host in ("x.ruled.com", "y.ruled.com", "other.net") for path in paths for i in range(30)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filter.filter_urls(pages, rules).where("rule is null").collect()
+    assert len(found) == 120 and all((r.verdict == "block") == r.path.startswith("/old/") for r in found)
+    # Block rules alone say nothing of paths that they do not fit.
+    found = url_filter.filter_urls(pages, rules[1:]).where("rule is null and path not like '/old/%'").collect()
+    assert len(found) == 270 and {r.verdict for r in found} == {"allow"}

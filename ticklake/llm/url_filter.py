@@ -1,10 +1,16 @@
 """Allow or block web pages by url: rules first, then what path templates tell.
 
-A path's first two segments form its template. Segments that vary (numbers, names seen about
-once) become ``*``, so a host has few templates. The text of each page labels it as readable or
-not, so every branch has labelled pages, with a rule or without. A template's share of readable
-pages is smoothed towards its parent's: template, first segment, host, all pages. A template that does not differ from its parent by more than
-chance is merged into it. Everything is DataFrame aggregation and joins on template keys.
+Paths form a tree of templates, built level by level. Segments that vary (numbers, names seen
+about once) become ``*``. Two kinds of labels judge a template:
+
+- What the rules say of the pages that they fit. Hosts share this evidence: a template starts
+  with its path's share of allowed pages over all hosts, so a host without rules learns from
+  the others, and then moves towards its own share.
+- Whether the text of its pages is readable. Here each host has a tree of its own.
+
+Each share is smoothed towards its parent's; a branch that does not differ from its parent by
+more than chance is merged into it. Everything is DataFrame aggregation and joins on template
+keys.
 """
 
 from __future__ import annotations
@@ -28,6 +34,7 @@ PRIOR_PAGES = 20
 BLOCK_BELOW = 0.3
 SIMILAR_DEVIATIONS = 2
 VARIED_SEGMENTS = 20
+SPLIT_PAGES = 20
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -60,52 +67,68 @@ def _with_readable(pages: DataFrame) -> DataFrame:
     return pages.withColumn("readable", F.when(n > 0, ~odd))
 
 
-def _share(pages: DataFrame, keys: list[str]) -> DataFrame:
-    return pages.groupBy(*keys).agg(F.sum("readable").alias("readable"), F.sum("labelled").alias("labelled"))
+def _moved(templates: DataFrame, kind: str, keys: list[str], among: Column) -> DataFrame:
+    """Move ``<kind>_share`` of the templates ``among`` the given to the smoothed share of their branch, unless similar."""
+    share, moved = F.col(f"{kind}_share"), f"{kind}_moved"
+    branches = templates.where(among).groupBy(*keys).agg(
+        F.sum(f"{kind}_good").alias("good"), F.sum(f"{kind}_all").alias("all"), F.first(share).alias("parent"))
+    own = (F.col("good") + PRIOR_PAGES * F.col("parent")) / (F.col("all") + PRIOR_PAGES)
+    chance = F.sqrt(F.col("parent") * (1 - F.col("parent")) * F.col("all"))
+    differs = F.abs(F.col("good") - F.col("all") * F.col("parent")) > SIMILAR_DEVIATIONS * chance
+    branches = branches.where(differs).select(*keys, own.alias(moved))
+    joined = templates.join(branches, keys, "left")
+    return joined.withColumn(f"{kind}_share", F.when(among, F.coalesce(moved, share)).otherwise(share)).drop(moved)
 
 
-def _smoothed(table: DataFrame, parent: DataFrame | float, keys: list[str]) -> DataFrame:
-    """``keys`` and the smoothed share of readable pages, with similar branches merged into their parent."""
-    joined = table.join(parent, keys[:-1]) if isinstance(parent, DataFrame) else table.withColumn("share", F.lit(parent))
-    own = (F.col("readable") + PRIOR_PAGES * F.col("share")) / (F.col("labelled") + PRIOR_PAGES)
-    chance = F.sqrt(F.col("share") * (1 - F.col("share")) * F.col("labelled"))
-    similar = F.abs(F.col("readable") - F.col("labelled") * F.col("share")) <= SIMILAR_DEVIATIONS * chance
-    return joined.select(*keys, F.when(similar, F.col("share")).otherwise(own).alias("share"))
+def _template_shares(shapes: DataFrame, folder: str) -> DataFrame:
+    """``host, shape, text_share, rule_share`` of every path shape of a host.
+
+    A branch is split further while it has at least ``SPLIT_PAGES`` pages over all hosts. That
+    also ends the growth on paths of endless depth.
+    """
+    found = shapes.agg(F.coalesce(F.sum("text_good"), F.lit(0)), F.coalesce(F.sum("text_all"), F.lit(0))).first()
+    templates = shapes.withColumns({"branch": F.lit(""), "text_share": F.lit((found[0] + 1) / (found[1] + 2)), "rule_share": F.lit(0.5)})
+    templates, level = _moved(templates, "text", ["host"], F.lit(True)), 0
+    while True:
+        name = F.get(F.split("shape", "/"), F.lit(level))
+        varied = F.approx_count_distinct(name) > F.greatest(F.lit(VARIED_SEGMENTS), F.sum("n") / 2)
+        below = templates.where(name.isNotNull()).groupBy("host", "branch").agg(varied.alias("varied"), F.sum("n").alias("pages"))
+        split = below.groupBy("branch").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= SPLIT_PAGES).select("branch", F.lit(True).alias("split"))
+        templates = templates.join(below.drop("pages").join(split, "branch"), ["host", "branch"], "left")
+        grows = F.col("split").isNotNull() & name.isNotNull()
+        templates = templates.withColumns({"grown": grows, "branch": F.when(grows, F.concat_ws("/", "branch", F.when(F.col("varied"), "*").otherwise(name))).otherwise(F.col("branch"))})
+        templates = stored(templates.drop("varied", "split"), f"{folder}/{level}")
+        if templates.where("grown").isEmpty():
+            return _moved(templates, "rule", ["host", "branch"], F.lit(True)).select("host", "shape", "text_share", "rule_share")
+        templates = _moved(templates, "text", ["host", "branch"], F.col("grown"))
+        templates, level = _moved(templates, "rule", ["branch"], F.col("grown")).drop("grown"), level + 1
 
 
 def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
     """``page_id, host, path, rule, verdict, allowed_share`` for every page row.
 
-    ``verdict`` is the longest fitting rule's, or else "block" if the template's smoothed share
-    of readable pages (``allowed_share``) is below ``BLOCK_BELOW``, and "allow" otherwise. Pages
-    without ``html`` count for no template. ``rule`` is null where
-    none fits. A null url, or one without ``://``, has an empty host and path. Null and
-    repeated ids are passed through. The rules become part of the query plan, so they should
-    number in the hundreds at most.
+    ``verdict`` is the longest fitting rule's, or else "block" if ``allowed_share`` is below
+    ``BLOCK_BELOW``, and "allow" otherwise. ``allowed_share`` is the lower of the template's two
+    smoothed shares: of pages that rules allow, and of pages with readable text. Pages without a
+    rule or without ``html`` do not count for the one or the other. ``rule`` is null where none
+    fits. A null url, or one without ``://``, has an empty host and path. Null and repeated ids
+    are passed through. The rules become part of the query plan, so they should number in the
+    hundreds at most.
     """
     host, path = url_parts(F.coalesce("url", F.lit("")))
     parsed = _with_readable(pages).select("page_id", host.alias("host"), path.alias("path"), "readable")
-    parsed = parsed.withColumns({"rule": _deciding_rule(rules, 0), "ruled": _deciding_rule(rules, 1)})
-    segment = lambda n: F.regexp_replace(F.coalesce(F.get(F.split("path", "/", 4), F.lit(n)), F.lit("")), r"^.*\d.*$", "*")
-    parsed = parsed.withColumns({"first": segment(1), "second": segment(2)})
-    labelled, parsed = parsed, parsed.drop("readable")
-    counts = labelled.groupBy("host", "first", "second").agg(
-        F.count("*").alias("n"), F.count("readable").alias("labelled"), F.count_if("readable").alias("readable"))
-    counts = stored(counts, f"{job_dir(pages.sparkSession, 'url-templates')}/counts")  # the texts are read once
-    found = counts.agg(F.coalesce(F.sum("readable"), F.lit(0)), F.coalesce(F.sum("labelled"), F.lit(0))).first()
-    # Where most names under a parent are seen about once, they are variables too.
-    varied = lambda name: (F.approx_count_distinct(name) > F.greatest(F.lit(VARIED_SEGMENTS), F.sum("n") / 2))
-    hosts = counts.groupBy("host").agg(varied("first").alias("any_first"))
-    counts = counts.join(hosts, "host").withColumn("top", F.when(F.col("any_first"), "*").otherwise(F.col("first")))
-    branches = counts.groupBy("host", "top").agg(varied("second").alias("any_second"))
-    counts = counts.join(branches, ["host", "top"]).withColumn("leaf", F.when(F.col("any_second"), "*").otherwise(F.col("second")))
-    share = (found[0] + 1) / (found[1] + 2)
-    for keys in (["host"], ["host", "top"], ["host", "top", "leaf"]):
-        share = _smoothed(_share(counts, keys), share, keys)
-    templates = counts.select("host", "first", "second", "top", "leaf").join(share, ["host", "top", "leaf"])
-    verdict = F.coalesce("ruled", F.when(F.col("share") < BLOCK_BELOW, "block").otherwise("allow"))
-    return parsed.join(templates, ["host", "first", "second"], "left").select(
-        "page_id", "host", "path", "rule", verdict.alias("verdict"), F.col("share").alias("allowed_share"))
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
+    shape = F.array_join(F.transform(segments, lambda s: F.when(s.rlike(r"\d"), "*").otherwise(s)), "/")
+    parsed = parsed.withColumns({"rule": _deciding_rule(rules, 0), "ruled": _deciding_rule(rules, 1), "shape": shape})
+    shapes = parsed.groupBy("host", "shape").agg(
+        F.count("*").alias("n"), F.count("readable").alias("text_all"), F.count_if("readable").alias("text_good"),
+        F.count("ruled").alias("rule_all"), F.count_if(F.col("ruled") == "allow").alias("rule_good"))
+    folder = job_dir(pages.sparkSession, "url-templates")
+    templates = _template_shares(stored(shapes, f"{folder}/shapes"), f"{folder}/levels")  # the texts are read once
+    share = F.least("text_share", "rule_share")
+    verdict = F.coalesce("ruled", F.when(share < BLOCK_BELOW, "block").otherwise("allow"))
+    return parsed.drop("readable").join(templates, ["host", "shape"], "left").select(
+        "page_id", "host", "path", "rule", verdict.alias("verdict"), share.alias("allowed_share"))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
