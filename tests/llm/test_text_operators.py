@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -190,3 +191,54 @@ def test_url_templates_learn_from_the_rules_of_other_hosts(spark):
     # Block rules alone say nothing of paths that they do not fit.
     found = url_filter.filter_urls(pages, rules[1:]).where("rule is null and path not like '/old/%'").collect()
     assert len(found) == 270 and {r.verdict for r in found} == {"allow"}
+
+
+def test_line_labels_equal_the_sum_over_all_labellings():
+    rng = np.random.default_rng(4)
+    field = line_quality.LineField(5)
+    field.weights, field.moves = rng.normal(size=5), rng.normal(size=(2, 2))
+    texts = [rng.normal(size=(n, 5)) for n in (3, 1, 7, 2)]
+    found, pairs = field.marginals(texts)
+    expected_pairs = np.zeros((2, 2))
+    for text, own in zip(texts, found):
+        good, total, seen = np.zeros(len(text)), 0.0, np.zeros((2, 2))
+        for labels in product((0, 1), repeat=len(text)):
+            moves = list(zip(labels, labels[1:]))
+            weight = np.exp(text @ field.weights @ np.array(labels) + sum(field.moves[m] for m in moves))
+            total, good = total + weight, good + weight * np.array(labels)
+            for move in moves:
+                seen[move] += weight
+        assert np.allclose(own, good / total)
+        expected_pairs += seen / total
+    assert np.allclose(pairs, expected_pairs)
+
+
+def test_term_shares_count_every_document(spark, documents):
+    vocabulary = toxicity.Vocabulary([b"grum", b"snark$"])
+    rows = [(i, "Grumble snark" if i % 4 == 0 else "snarky") for i in range(40)] + [(None, None), (1, "grum " * 50_000)]
+    shares = toxicity.document_shares(documents(rows), spark.sparkContext.broadcast(vocabulary))
+    assert (shares * 42).round(9).tolist() == [42, 11, 11, 1, 1, 1, 1, 11, 10]
+    assert toxicity.document_shares(documents([]), spark.sparkContext.broadcast(vocabulary)).sum() == 0
+
+
+@pytest.mark.parametrize("block_words", [1_000_000, 60])
+def test_contamination_equals_brute_force(spark, documents, monkeypatch, block_words):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_WORDS", block_words)
+    rng = random.Random(8)
+    words = lambda n: rng.choices("ab", k=n)  # two words only, so that windows repeat and overlap
+    items = [(i % 9 or None, words(rng.choice([2, 12, 13, 14, 20]))) for i in range(14)]
+    rows = [(i, words(rng.randint(0, 60)) + rng.choice(items)[1] + ["c"] + words(9)) for i in range(60)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    found = {r.doc_id: r for r in decontamination.contamination(documents([(i, " ".join(w)) for i, w in rows]), benchmark).collect()}
+    for doc_id, text in rows:
+        hit, names = set(), set()
+        for item, phrase in items:
+            size = min(len(phrase), 13)
+            for window in {tuple(phrase[at:at + size]) for at in range(len(phrase) - size + 1)}:
+                for at in range(len(text) - size + 1):
+                    if tuple(text[at:at + size]) == window:
+                        hit.update(range(at, at + size))
+                        names.update([str(item)] if item else [])
+        own = found[doc_id]
+        assert (own.n_words, own.n_hit, own.n_items) == (len(text), len(hit), len(names))
+        assert own.items_sha256 == hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()

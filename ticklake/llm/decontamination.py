@@ -8,20 +8,22 @@ runs, and runs shorter than the shortest phrase are left out of the index.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.llm.components import stored
 from ticklake.llm.fm_index import FMIndex
 from ticklake.llm.text import lower_plain_words, read_table, row_slices, text_bytes
 from ticklake.llm.workers import map_batches
+from ticklake.session import job_dir
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
-BENCHMARK_BLOCK_WORDS = 4_000_000
+BENCHMARK_BLOCK_WORDS = 1_000_000
 SHARD_WORDS = 1_000_000
 SHARD_DOCUMENTS = 20_000
 
@@ -30,19 +32,26 @@ _SPAN = pa.struct([("first", pa.int64()), ("last", pa.int64())])
 
 
 class Phrases:
-    """Every window of a block of benchmark items, as word ids, grouped by length."""
+    """Every window of a block of benchmark items, as word ids, grouped by length.
+
+    A group holds its phrases as rows of an array, where each phrase's items start, and the items.
+    """
 
     def __init__(self, items: list[tuple[int | None, list[bytes]]], window: int):
         self.ids: dict[bytes, int] = {}
-        found: dict[tuple[int, ...], set] = {}
+        by_length: dict[int, list[tuple[int | None, np.ndarray]]] = {}
         for item, words in items:
-            coded = tuple(self.ids.setdefault(w, len(self.ids) + 1) for w in words)
-            for at in range(max(1, len(coded) - window + 1)):
-                found.setdefault(coded[at:at + window], set()).add(item)
+            coded = np.array([self.ids.setdefault(w, len(self.ids) + 1) for w in words], np.int32)
+            by_length.setdefault(min(len(coded), window), []).append((item, coded))
         self.groups = []
-        for length in sorted({len(p) for p in found}):
-            rows = [(p, [i for i in held if i is not None]) for p, held in found.items() if len(p) == length]
-            self.groups.append((length, np.array([p for p, _ in rows], np.int64), [held for _, held in rows]))
+        for length, members in sorted(by_length.items()):
+            views = [np.lib.stride_tricks.sliding_window_view(coded, length) for _, coded in members]
+            phrases, which = np.unique(np.concatenate(views), axis=0, return_inverse=True)
+            owner = np.repeat(np.arange(len(members)), [len(v) for v in views])
+            named = np.array([item is not None for item, _ in members])[owner]
+            held = np.unique(which.ravel()[named] * len(members) + owner[named])
+            names = np.array([item or 0 for item, _ in members], np.int64)[held % len(members)]
+            self.groups.append((length, phrases, np.searchsorted(held // len(members), np.arange(len(phrases) + 1)), names))
         self.shortest = self.groups[0][0] if self.groups else 0
 
 
@@ -82,7 +91,7 @@ class Shard:
         offsets = np.cumsum([0, *map(len, self.runs)])
         docs, starts = np.array(self.run_doc), np.array(self.run_start)
         cover = np.zeros(len(text) + 1, np.int64)
-        for length, phrases, held in self.phrases.groups:
+        for length, phrases, first_name, names in self.phrases.groups:
             low, high = index.search(phrases)
             counts = high - low
             if not counts.any():
@@ -94,7 +103,8 @@ class Shard:
             np.add.at(cover, at + length, -1)
             doc = docs[np.searchsorted(offsets, at, side="right") - 1]
             for pair in np.unique(doc * len(phrases) + phrase):
-                items[pair // len(phrases)].update(held[pair % len(phrases)])
+                own = pair % len(phrases)
+                items[pair // len(phrases)].update(names[first_name[own]:first_name[own + 1]].tolist())
         edges = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(cover) > 0, [0]]).astype(np.int8)))
         for first, last in edges.reshape(-1, 2):
             run = np.searchsorted(offsets, first, side="right") - 1
@@ -103,8 +113,8 @@ class Shard:
 
 
 def _benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, list[bytes]]]]:
-    """The items that have words, in blocks of a bounded number of words."""
-    block, size = [], 0
+    """The items that have words, in blocks of a bounded number of words. Without any, one empty block."""
+    block, size, blocks = [], 0, 0
     for row in benchmark.select("item_id", text_bytes().alias("text")).toLocalIterator():
         words = lower_plain_words(bytes(row.text) if row.text is not None else None)
         if words:
@@ -112,8 +122,9 @@ def _benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, l
             size += len(words)
         if size >= BENCHMARK_BLOCK_WORDS:
             yield block
-            block, size = [], 0
-    yield block
+            block, size, blocks = [], 0, blocks + 1
+    if block or not blocks:
+        yield block
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -124,11 +135,14 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     ``window`` consecutive words of an item, or the whole item if it is shorter. Items without
     words match nothing, and an item without an id removes words but is not listed. A null or
     empty text has no words. The benchmark is sent to the tasks in blocks of bounded size, one
-    pass over the documents for each.
+    pass over the documents for each. With several blocks, each pass is stored before the next
+    block is sent, so driver and executors hold one block at a time.
     """
     keyed = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), text_bytes())
-    context, passes = documents.sparkSession.sparkContext, []
-    for block in _benchmark_blocks(benchmark):
+    context, passes, folder = documents.sparkSession.sparkContext, [], job_dir(documents.sparkSession, "benchmark-hits")
+    blocks = _benchmark_blocks(benchmark)
+    block = next(blocks)
+    for following in chain(blocks, [None]):
         held = context.broadcast(Phrases(block, window))
 
         def search(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
@@ -142,9 +156,12 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
             if shard.keys:
                 yield shard.result()
 
-        passes.append(map_batches(keyed, search, _FOUND))
-    if len(passes) == 1:
-        return passes[0]
+        found = map_batches(keyed, search, _FOUND)
+        if following is None and not passes:
+            return found
+        passes.append(stored(found, f"{folder}/{len(passes)}"))
+        held.destroy()
+        block = following
     every = passes[0]
     for more in passes[1:]:
         every = every.unionByName(more)

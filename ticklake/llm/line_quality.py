@@ -51,6 +51,24 @@ def _with_neighbours(rows: np.ndarray) -> np.ndarray:
     return np.hstack([rows, np.vstack([blank, rows[:-1]])[:, 1:], np.vstack([rows[1:], blank])[:, 1:]])
 
 
+def _messages(lines: np.ndarray, firsts: np.ndarray, moves: np.ndarray, longest: int) -> np.ndarray:
+    """What each line and those before it in its text say of its label.
+
+    A line is a 2x2 matrix from the label before it to its own. Products of neighbouring
+    matrices are joined by doubling, so a text of n lines takes log n steps. A text's first
+    line has the same row for either label before it, which cuts it off from the text before.
+    """
+    steps = moves[:, :, None] * lines[None]
+    steps[:, :, firsts] = lines[None, :, firsts]
+    ahead = 1
+    while ahead < longest:
+        left, right = steps[:, :, :-ahead], steps[:, :, ahead:]
+        joined = left[:, 0, None] * right[None, 0] + left[:, 1, None] * right[None, 1]
+        steps[:, :, ahead:] = joined / joined.sum(axis=(0, 1))
+        ahead *= 2
+    return steps[0] / steps[0].sum(axis=0)
+
+
 class LineField:
     """The field's weights: one per feature for "good", and one per pair of neighbouring labels."""
 
@@ -59,35 +77,19 @@ class LineField:
         self.slope, self.intercept = 1.0, 0.0
 
     def marginals(self, texts: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-        """Each line's probability of being good, and the expected count of each pair of labels.
-
-        All texts advance together, longest first, one line a step.
-        """
-        order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-        lengths = np.array([len(texts[i]) for i in order])
-        starts = np.cumsum(lengths) - lengths
-        good = np.concatenate([texts[i] for i in order]) @ self.weights
-        lines = np.exp(np.stack([np.zeros_like(good), np.clip(good, -30, 30)], axis=1))
-        lines /= lines.sum(axis=1, keepdims=True)
+        """Each line's probability of being good, and the expected count of each pair of labels."""
+        lengths = np.array([len(text) for text in texts])
+        ends = np.cumsum(lengths)
+        good = np.concatenate(texts) @ self.weights
+        lines = np.exp(np.stack([np.zeros_like(good), np.clip(good, -30, 30)]))
+        lines /= lines.sum(axis=0)
         moves = np.exp(self.moves)
-        forward, backward, pairs = lines.copy(), np.ones_like(lines), np.zeros((2, 2))
-        for step in range(1, lengths[0]):
-            at = starts[:np.searchsorted(-lengths, -step)] + step
-            now = (forward[at - 1] @ moves) * lines[at]
-            forward[at] = now / now.sum(axis=1, keepdims=True)
-        for step in range(lengths[0] - 1, 0, -1):
-            at = starts[:np.searchsorted(-lengths, -step)] + step
-            ahead = lines[at] * backward[at]
-            both = forward[at - 1][:, :, None] * moves * ahead[:, None, :]
-            pairs += (both / both.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-            back = ahead @ moves.T
-            backward[at - 1] = back / back.sum(axis=1, keepdims=True)
-        both = forward * backward
-        good = both[:, 1] / both.sum(axis=1)
-        out: list = [None] * len(texts)
-        for i, start, length in zip(order, starts, lengths):
-            out[i] = good[start:start + length]
-        return out, pairs
+        forward = _messages(lines, ends - lengths, moves, lengths.max())
+        backward = _messages(lines[:, ::-1], ends[-1] - ends, moves.T, lengths.max())[:, ::-1]
+        both = forward * backward / lines
+        inner = np.delete(np.arange(ends[-1]), ends - lengths)  # lines with another before them
+        pairs = forward[:, None, inner - 1] * moves[:, :, None] * backward[None, :, inner]
+        return np.split(both[1] / both.sum(axis=0), ends[:-1]), (pairs / pairs.sum(axis=(0, 1))).sum(axis=2)
 
     def fit(self, texts: list[np.ndarray], labels: np.ndarray) -> None:
         """Maximise the likelihood of every line having its document's label (Adam, L2 penalty)."""

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,30 +42,75 @@ def word_terms(word: bytes) -> list[bytes]:
     return [word + b"$", *(word[:n] for n in PREFIX_BYTES if len(word) >= n)]
 
 
+def telling_terms(sample: list[tuple[int, bytes, int]]) -> list[bytes]:
+    """The terms that toxic examples have much more often than others, at most ``TERMS``."""
+    labels = [label for *_, label in sample]
+    toxic, clean = max(labels.count(1), 1), max(labels.count(0), 1)
+    among: list[dict[bytes, int]] = [Counter(), Counter()]
+    for label in (1, 0):
+        for _, text, own in sample:
+            if own == label:
+                found = {t for w in set(lower_plain_words(text)) for t in word_terms(w)}
+                among[label].update(found if label else found & among[1].keys())
+        among[1] = {t: n for t, n in among[1].items() if n >= 3}
+    gain = {t: n / toxic - CLEAN_PENALTY * among[0][t] / clean for t, n in among[1].items()}
+    return sorted((t for t in gain if gain[t] > 0), key=lambda t: (-gain[t], t))[:TERMS]
+
+
+class Vocabulary:
+    """Finds terms in texts. Number 0 stands for every text, the next ones for the count of words with a term."""
+
+    def __init__(self, terms: list[bytes]):
+        self.term = {t: i + 1 + COUNTED_WORDS for i, t in enumerate(terms)}
+        self.size = 1 + COUNTED_WORDS + len(terms)
+        self.known: dict[bytes, tuple[int, ...]] = {}
+
+    def bag(self, text: bytes | None) -> tuple[tuple[int, int], ...]:
+        """The terms of a text and how often it has them."""
+        found, carriers = Counter(), 0
+        for word, n in Counter(lower_plain_words(text)).items():
+            terms = self.known.get(word)
+            if terms is None:
+                terms = tuple(self.term[t] for t in word_terms(word) if t in self.term)
+                if len(self.known) < REMEMBERED_WORDS:
+                    self.known[word] = terms
+            if terms:
+                carriers += n
+                for term in terms:
+                    found[term] += n
+        for k in range(min(carriers, COUNTED_WORDS)):
+            found[k + 1] = 1
+        return tuple(sorted(found.items()))
+
+
+def document_shares(documents: DataFrame, vocabulary: Broadcast) -> np.ndarray:
+    """The share of all documents that hold each term. Each task sends one count per term."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(vocabulary.value.size, np.int64)
+        for (texts,) in row_slices(batches):
+            counts[0] += len(texts)
+            for text in texts:
+                counts[[t for t, _ in vocabulary.value.bag(text)]] += 1
+        term = np.flatnonzero(counts)
+        yield pa.record_batch({"term": pa.array(term, pa.int64()), "n": pa.array(counts[term])})
+
+    counts = np.zeros(vocabulary.value.size)
+    for term, n in map_batches(documents.select(text_bytes()), count, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
+        counts[term] = n
+    return counts / max(counts[0], 1)
+
+
 class ExampleIndex:
-    """Labelled examples, searchable by exact cosine."""
+    """Labelled examples, searchable by exact cosine. ``often`` is the share of documents that hold each term."""
 
-    def __init__(self, sample: list[tuple[int, bytes, int]], toxic_share: float):
+    def __init__(self, sample: list[tuple[int, bytes, int]], toxic_share: float, vocabulary: Vocabulary, often: np.ndarray):
         self.labels = np.array([label for *_, label in sample], np.int64)
         self.ids = [doc_id for doc_id, *_ in sample]
         toxic, clean = max(int(self.labels.sum()), 1), max(int((self.labels == 0).sum()), 1)
-        among: list[dict[bytes, int]] = [Counter(), Counter()]
-        for label in (1, 0):
-            for _, text, own in sample:
-                if own == label:
-                    found = {t for w in set(lower_plain_words(text)) for t in word_terms(w)}
-                    among[label].update(found if label else found & among[1].keys())
-            among[1] = {t: n for t, n in among[1].items() if n >= 3}
-        gain = {t: n / toxic - CLEAN_PENALTY * among[0][t] / clean for t, n in among[1].items()}
-        kept = sorted((t for t in gain if gain[t] > 0), key=lambda t: (-gain[t], t))[:TERMS]
-        self.term = {t: i + 1 + COUNTED_WORDS for i, t in enumerate(kept)}
-        self.known: dict[bytes, tuple[int, ...]] = {}
+        self.vocabulary = vocabulary
         self.answers: dict[tuple, tuple] = {}
-        bags = [self._terms(Counter(lower_plain_words(text))) for _, text, _ in sample]
-        # Document frequencies as in the whole corpus, not as in the balanced sample.
-        often = np.zeros(1 + COUNTED_WORDS + len(kept))
-        for terms, label in zip(bags, self.labels):
-            often[[t for t, _ in terms]] += toxic_share / toxic if label else (1 - toxic_share) / clean
+        bags = [vocabulary.bag(text) for _, text, _ in sample]
         self.idf = -np.log(np.clip(often, 1e-4, 0.9))
         self.idf[0] = 2.0
         rows = np.zeros((-(-max(len(bags), 1) // BLOCK_EXAMPLES) * BLOCK_EXAMPLES, len(often)))
@@ -80,23 +126,6 @@ class ExampleIndex:
             votes = [self._vote(*self.nearest(bags[i], skip=place)) for place, i in enumerate(order)]
             self.curve = fit_rising(votes, self.labels, self.votes)
 
-    def _terms(self, words: Counter) -> tuple[tuple[int, int], ...]:
-        """The terms of a text and how often it has them."""
-        found, carriers = Counter(), 0
-        for word, n in words.items():
-            terms = self.known.get(word)
-            if terms is None:
-                terms = tuple(self.term[t] for t in word_terms(word) if t in self.term)
-                if len(self.known) < REMEMBERED_WORDS:
-                    self.known[word] = terms
-            if terms:
-                carriers += n
-                for term in terms:
-                    found[term] += n
-        for k in range(min(carriers, COUNTED_WORDS)):
-            found[k + 1] = 1
-        return tuple(sorted(found.items()))
-
     def _weights(self, terms) -> np.ndarray:
         weights = np.array([1.0, *(1 + math.log(n) for _, n in terms)]) * self.idf[[0, *(t for t, _ in terms)]]
         return weights / np.linalg.norm(weights)
@@ -124,7 +153,7 @@ class ExampleIndex:
 
     def score(self, text: bytes | None) -> tuple[float, list[dict]]:
         """The probability that a text is toxic, and its nearest examples."""
-        key = self._terms(Counter(lower_plain_words(text)))
+        key = self.vocabulary.bag(text)
         if key not in self.answers:
             if not len(self.labels):
                 return 0.5, []
@@ -141,14 +170,16 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted, evidence`` for every document row.
 
     The examples are at most ``SAMPLE_PER_CLASS`` labelled documents of each class outside the
-    held-out fold. The score is the probability that a text is toxic; ``predicted`` is 1 from
+    held-out fold; term weights come from all documents. The score is the probability that a text is toxic; ``predicted`` is 1 from
     ``TOXIC_SCORE``; ``evidence`` holds the nearest examples. A null or empty text has no toxic
     term. A null ``doc_id`` is not held out. Without any labels all scores are 0.5.
     """
     training = fold(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD
     sample = labelled_sample(documents, labels, "toxic", training, SAMPLE_PER_CLASS)
     share = labels.where(training).agg(F.avg("toxic")).first()[0]
-    index = documents.sparkSession.sparkContext.broadcast(ExampleIndex(sample, 0.5 if share is None else share))
+    context, vocabulary = documents.sparkSession.sparkContext, Vocabulary(telling_terms(sample))
+    often = document_shares(documents, context.broadcast(vocabulary))
+    index = context.broadcast(ExampleIndex(sample, 0.5 if share is None else share, vocabulary, often))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("cosine", pa.float64())]))
