@@ -81,13 +81,13 @@ def _moved(templates: DataFrame, kind: str, keys: list[str], among: Column) -> D
 
 
 def _template_shares(shapes: DataFrame, folder: str) -> DataFrame:
-    """``host, shape, text_share, rule_share`` of every path shape of a host.
+    """``host, shape, text_share, rule_share`` of every path shape of a host, which start at the empty ``branch``.
 
     A branch is split further while it has at least ``SPLIT_PAGES`` pages over all hosts. That
     also ends the growth on paths of endless depth.
     """
     found = shapes.agg(F.coalesce(F.sum("text_good"), F.lit(0)), F.coalesce(F.sum("text_all"), F.lit(0))).first()
-    templates = shapes.withColumns({"branch": F.lit(""), "text_share": F.lit((found[0] + 1) / (found[1] + 2)), "rule_share": F.lit(0.5)})
+    templates = shapes.withColumns({"text_share": F.lit((found[0] + 1) / (found[1] + 2)), "rule_share": F.lit(0.5)})
     templates, level = _moved(templates, "text", ["host"], F.lit(True)), 0
     while True:
         name = F.get(F.split("shape", "/"), F.lit(level))
@@ -120,7 +120,7 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULE
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     shape = F.array_join(F.transform(segments, lambda s: F.when(s.rlike(r"\d"), "*").otherwise(s)), "/")
     parsed = parsed.withColumns({"rule": _deciding_rule(rules, 0), "ruled": _deciding_rule(rules, 1), "shape": shape})
-    shapes = parsed.groupBy("host", "shape").agg(
+    shapes = parsed.groupBy("host", "shape", F.lit("").alias("branch")).agg(
         F.count("*").alias("n"), F.count("readable").alias("text_all"), F.count_if("readable").alias("text_good"),
         F.count("ruled").alias("rule_all"), F.count_if(F.col("ruled") == "allow").alias("rule_good"))
     folder = job_dir(pages.sparkSession, "url-templates")
