@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 
 import model
+from ticklake.operators.backlog import hourly_backlog
 from ticklake.operators.quotes import standing_quotes
 from ticklake.plans import bronze_store, gold, monitor, streams
 from ticklake.streaming.layers import Snapshot
@@ -121,3 +122,45 @@ def test_running_stream_figures(spark, small_dir, live):
                 totals[r["exchange"]] += r["volume"] or 0
         expected.update({(batch, e): totals[e] for e in seen})
     assert {(r.batch_id, r.exchange): r.cum_volume for r in streams.running_volume_by_exchange_stream(spark, small_dir).collect()} == expected
+
+
+@pytest.mark.parametrize("span", [200, 9000])
+def test_backlog_equals_a_plain_count(spark, span):
+    rng = random.Random(span)
+    second = lambda n: START + dt.timedelta(seconds=n)
+    rows = []
+    for _ in range(150):  # arrivals and waits made up for the test; some messages never wait, some wait for hours
+        at = rng.randrange(span)
+        rows.append((rng.randrange(2), second(at), second(at + rng.choice([-5, 0, 1, 30, 400, 8000]))))
+    found = {(r.partition, r.hour): list(r)[2:] for r in hourly_backlog(spark.createDataFrame(rows, "partition int, kafka_timestamp timestamp, _ingested_at timestamp")).collect()}
+    expected = {}
+    for partition, hour in {(p, at.replace(minute=0, second=0)) for p, at, _ in rows}:
+        own = [r for r in rows if r[0] == partition]
+        arrived = [r for r in own if r[1].replace(minute=0, second=0) == hour]
+        instants = [hour + dt.timedelta(seconds=n) for n in range(3600)]
+        waiting = [sum(a <= t < b for _, a, b in own) for t in instants]
+        longest = max(max((b - a).total_seconds(), 0) for _, a, b in arrived)
+        expected[partition, hour] = [len(arrived), int(longest * 1e6), max(waiting), instants[waiting.index(max(waiting))]]
+    assert found == expected
+
+
+def test_backlog_of_the_stored_week(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        rows = monitor.consumer_backlog(spark, folder).collect()
+        assert rows and sum(r.n_arrived for r in rows) == bronze_store.bronze_dedupe_replays(spark, folder).count()
+
+
+def test_restated_days(spark, small_dir):
+    ticks = [r.asDict() for r in gold.all_ticks(spark, small_dir).collect()]
+    days = defaultdict(list)
+    for t in sorted(ticks, key=lambda t: (t["event_ts"], t["kafka_timestamp"], t["partition"], t["offset"])):
+        days[t["symbol"], t["event_ts"].date()].append(t)
+    expected = {}
+    for (symbol, day), part in days.items():
+        first = [t for t in part if t["kafka_timestamp"].date() <= day]
+        if len(first) < len(part):
+            close, volume = (first[-1]["price"], sum(t["volume"] or 0 for t in first)) if first else (None, None)
+            final = part[-1]["price"]
+            expected[symbol, day] = [len(part) - len(first), close, final, (final / close - 1) * 100 if first else None, volume, sum(t["volume"] or 0 for t in part)]
+    found = {(r.symbol, r.day): list(r)[2:] for r in gold.gold_restatements(spark, small_dir).collect()}
+    assert found == expected and expected

@@ -39,3 +39,27 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
 def gold_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Daily bars of both weeks, stored as the gold table with a folder per day."""
     return store(spark, daily_bars(all_ticks(spark, folder)), "daily_bars", ["day"])
+
+
+def restatements(ticks: DataFrame) -> DataFrame:
+    """The (symbol, day) rows with ticks that arrived after the day had ended, and its figures before and after them.
+
+    A day is first published at the midnight (UTC) that ends it, from the ticks that had arrived
+    by then. Without any such tick, the first figures are null.
+    """
+    day = utc_day(F.col("event_ts"))
+    published = F.unix_date(F.date_add(day, 1)).cast("long") * F.lit(86_400_000_000)
+    in_time = F.unix_micros("kafka_timestamp") < published
+    ticks = ticks.withColumns({"day": day, "in_time": in_time, "first_volume": F.when(in_time, F.col("volume"))})
+    figures = ticks.groupBy("symbol", "day").agg(
+        F.count_if(~F.col("in_time")).alias("n_late"), F.count_if("in_time").alias("n_first"),
+        F.max_by("price", F.when(F.col("in_time"), event_order_key())).alias("first_close"), F.max_by("price", event_order_key()).alias("final_close"),
+        exact_sum("first_volume").cast("decimal(38,0)").alias("first_volume"), exact_sum("volume").cast("decimal(38,0)").alias("final_volume"))
+    return figures.where("n_late > 0").select(
+        "symbol", "day", "n_late", "first_close", "final_close", ((F.try_divide("final_close", "first_close") - 1) * 100).alias("close_change_pct"),
+        F.when(F.col("n_first") > 0, F.col("first_volume")).alias("first_volume"), "final_volume")
+
+
+def gold_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily figures of both weeks that late ticks could change after their first publication."""
+    return restatements(all_ticks(spark, folder))

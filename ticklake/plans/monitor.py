@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.operators import contract, market, monitor
+from ticklake.operators.backlog import hourly_backlog
 from ticklake.plans import contract as contract_plans
+from ticklake.plans.bronze_store import first_writes
 from ticklake.plans.ingest import decoded, exchange_volume, rejects, silver
 from ticklake.plans.streams import ingest_folder
 from ticklake.session import job_dir
 from ticklake.sinks.tables import overwrite_table
+from ticklake.sources.tables import read_stored_bronze
 from ticklake.streaming.layers import Snapshot
 
 
@@ -109,3 +112,9 @@ def refresh_dashboard(layers: Snapshot, path: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the topic and refresh the monitor from the stored layers: layer counts and error rate, panels beside them."""
     return refresh_dashboard(Snapshot(spark, ingest_folder(spark, folder)), job_dir(spark, "dashboard"))
+
+
+def consumer_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the consumer of the stored week fell behind the topic, per partition and hour."""
+    stored = read_stored_bronze(spark, folder).select("partition", "offset", "kafka_timestamp", "_ingested_at")
+    return hourly_backlog(first_writes(stored))
