@@ -7,9 +7,12 @@ replayed copies are found and removed by that key, never by ``event_id`` (ids re
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.functions.typed_events import encode_ticks
 from ticklake.operators import ingest
 from ticklake.plans.ingest import bronze, silver
 from ticklake.schemas import BRONZE_SCHEMA, REJECT_REASON, SILVER_SCHEMA, TICK_FIELD_NAMES
@@ -186,22 +189,25 @@ def keyed_messages(rows: DataFrame) -> DataFrame:
                        F.col("partition"), F.col("offset").alias("seq"))
 
 
-def publish_messages(messages: DataFrame, path: str) -> None:
-    """Write keyed messages to a folder, in order of key, partition and ``seq`` over its files.
+SEND_ORDER = ("partition", "seq")
+
+
+def publish_messages(messages: DataFrame, path: str, send_order: Sequence[str] = SEND_ORDER) -> None:
+    """Write keyed messages to a folder, in order of key and ``send_order`` over its files.
 
     A busy key, or the messages without one, may span several files in a row.
     """
-    order = ["key", "partition", "seq"]
+    order = ["key", *send_order]
     messages.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").format("parquet").save(path)
 
 
-def publish_to_topic(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+def publish_to_topic(messages: DataFrame, bootstrap_servers: str, topic: str, send_order: Sequence[str] = SEND_ORDER) -> None:
     """Publish keyed messages to a broker topic, acknowledged by all replicas.
 
-    Messages of one key go through one task in ``seq`` order, so the broker keeps their
+    Messages of one key go through one task in ``send_order``, so the broker keeps their
     order within the key's topic partition. Messages without a key need no order and are spread.
     """
-    ordered = messages.repartition("key", F.when(F.col("key").isNull(), F.col("seq"))).sortWithinPartitions("key", "partition", "seq")
+    ordered = messages.repartition("key", F.when(F.col("key").isNull(), F.col(send_order[-1]))).sortWithinPartitions("key", *send_order)
     (ordered.select("key", "value").write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers)
      .option("kafka.acks", "all").option("kafka.retries", "3")
@@ -217,6 +223,16 @@ def keyed_json_publish(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def validated_events_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the silver ticks as typed binary events, in order of arrival per symbol, into this job's folder.
+
+    ``functions.typed_events.decode_ticks`` turns them back into ticks.
+    """
+    path = f"{job_dir(spark, 'events')}/messages"
+    publish_messages(encode_ticks(silver(spark, folder)), path, ingest.ARRIVAL_ORDER)
+    return read_table(spark, path).select("key", "value", "partition", "offset")
+
+
 def bronze_partitioned_write(spark: SparkSession, folder: str, write_id: int = 0) -> DataFrame:
     """Write bronze partitioned by exchange and schema version, then read it back.
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.numbers import exact_sum
 from ticklake.functions.timeutil import utc_day
+from ticklake.operators.correlation import correlations, hourly_returns
 from ticklake.operators.market import event_order_key, is_finite
 from ticklake.plans.bronze_store import rebuilt_silver
 from ticklake.plans.ingest import silver, store
+from ticklake.session import job_dir
 
 MOVING_DAYS = 5
 
@@ -63,3 +65,10 @@ def restatements(ticks: DataFrame) -> DataFrame:
 def gold_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Daily figures of both weeks that late ticks could change after their first publication."""
     return restatements(all_ticks(spark, folder))
+
+
+def return_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of hourly returns for every pair of symbols that traded together for a day's worth of hours."""
+    path = f"{job_dir(spark, 'returns')}/returns"
+    hourly_returns(all_ticks(spark, folder)).write.parquet(path)
+    return correlations(spark.read.parquet(path))

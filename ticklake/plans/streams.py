@@ -21,6 +21,7 @@ from ticklake.sinks.tables import WRITE_ID, overwrite_table, read_folders, read_
 from ticklake.sources.tables import read_schema_versions
 from ticklake.streaming import consumer, maintenance, state
 from ticklake.streaming.layers import LayerPaths, Snapshot, committed_layer, new_field_column
+from ticklake.streaming.retries import SilverWithoutRetries
 
 
 FILES_PER_TRIGGER = 1
@@ -223,6 +224,15 @@ def vwap_by_symbol_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
     return minutes.read(spark, paths)
 
 
+def silver_without_retries_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver ticks without producer retries, those that land in a later micro-batch included."""
+    root = job_dir(spark, "without_retries")
+    paths = LayerPaths(f"{root}/layers")
+    ticks = SilverWithoutRetries(f"{root}/silver", paths)
+    ingest_folder(spark, folder, on_messages=[ticks], paths=paths)
+    return ticks.read(spark).select("partition", "offset", "batch_id", "event_id", "symbol", "price", "volume", "exchange", "spread", "mid_price", "event_ts")
+
+
 def layer_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, merge the small files of all micro-batches, and read every stored row back."""
     paths = ingest_folder(spark, folder)
