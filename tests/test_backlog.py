@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from ticklake.plans import streams
+from ticklake.plans import monitor, streams
 from ticklake.sources.tables import read_messages
 from ticklake.streaming.consumer import LayerWriter
 
 JOBS = [
     streams.contract_checks_stream,
+    monitor.dashboard_refresh,
 ]
 
 
