@@ -11,6 +11,7 @@ from ticklake.streaming.consumer import LayerWriter
 JOBS = [
     streams.contract_checks_stream,
     monitor.dashboard_refresh,
+    streams.dead_letter_redrive,
 ]
 
 
