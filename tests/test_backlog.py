@@ -12,6 +12,7 @@ JOBS = [
     streams.contract_checks_stream,
     monitor.dashboard_refresh,
     streams.dead_letter_redrive,
+    streams.error_rate_by_batch_stream,
 ]
 
 
