@@ -13,6 +13,7 @@ JOBS = [
     monitor.dashboard_refresh,
     streams.dead_letter_redrive,
     streams.error_rate_by_batch_stream,
+    streams.last_price_upsert_stream,
 ]
 
 
