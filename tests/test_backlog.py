@@ -14,6 +14,7 @@ JOBS = [
     streams.dead_letter_redrive,
     streams.error_rate_by_batch_stream,
     streams.last_price_upsert_stream,
+    streams.layer_reconciliation,
 ]
 
 
