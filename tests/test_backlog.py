@@ -15,6 +15,7 @@ JOBS = [
     streams.error_rate_by_batch_stream,
     streams.last_price_upsert_stream,
     streams.layer_reconciliation,
+    streams.layer_scan,
 ]
 
 
