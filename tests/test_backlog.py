@@ -16,6 +16,7 @@ JOBS = [
     streams.last_price_upsert_stream,
     streams.layer_reconciliation,
     streams.layer_scan,
+    streams.running_volume_by_exchange_stream,
 ]
 
 
