@@ -17,6 +17,7 @@ JOBS = [
     streams.layer_reconciliation,
     streams.layer_scan,
     streams.running_volume_by_exchange_stream,
+    streams.registry_drift_stream,
 ]
 
 
