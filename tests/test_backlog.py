@@ -18,6 +18,7 @@ JOBS = [
     streams.layer_scan,
     streams.running_volume_by_exchange_stream,
     streams.registry_drift_stream,
+    streams.tick_ingest_stream,
 ]
 
 
