@@ -19,6 +19,7 @@ JOBS = [
     streams.running_volume_by_exchange_stream,
     streams.registry_drift_stream,
     streams.tick_ingest_stream,
+    streams.transactional_layer_commit,
 ]
 
 
