@@ -72,3 +72,12 @@ def test_many_new_words_are_encoded_in_parts(monkeypatch):
     encoder = piece_encoder.PieceEncoder(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
     text = " ".join(f"token{i} läuft" + "x" * (i % 90) for i in range(300))
     assert encoder.encode([text.encode(), None])[0].tolist() == encoder.model.encode(text)
+
+
+def test_words_are_encoded_alike_after_the_remembered_ones_are_dropped(monkeypatch):
+    monkeypatch.setattr(piece_encoder, "REMEMBERED_PIECE_WORDS", 20)
+    encoder = piece_encoder.PieceEncoder(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    texts = [" ".join(f"word{i + j} again" for j in range(15)) for i in range(0, 60, 5)]
+    for text in texts:
+        assert encoder.encode([text.encode(), b"again"])[0].tolist() == encoder.model.encode(text)
+        assert len(encoder.known) < 60

@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from ticklake.llm.text import REMEMBERED_WORDS, read_table, row_slices, text_bytes, word_hashes
+from ticklake.llm.text import read_table, row_slices, text_bytes, word_hashes
 from ticklake.llm.workers import map_batches
 
-TEXTS_AT_ONCE = 2048
-CHARACTERS_AT_ONCE = 300_000
+TEXTS_AT_ONCE = 1024
+CHARACTERS_AT_ONCE = 150_000
 REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PIECE_WORDS = 500_000
 _SPACE = "▁"
 
 
@@ -191,11 +192,17 @@ class PieceEncoder:
 
     def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """The piece ids of each text. A null or empty text has none."""
-        split = [self.words.findall(self.model.normalize(text.decode())) if text else [] for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > 2 * REMEMBERED_WORDS:
+        # Words known already are held as their ids, and one copy of each new word, not every word of every text.
+        new: dict[str, str] = {}
+        split = []
+        for text in texts:
+            words = self.words.findall(self.model.normalize(text.decode())) if text else []
+            ids = list(map(self.known.get, words))
+            if None in ids:
+                ids = [new.setdefault(word, word) if i is None else i for word, i in zip(words, ids)]
+            split.append(ids)
+        if len(self.known) + len(new) > REMEMBERED_PIECE_WORDS:
             self.known = dict(self.marks)
-            new = list(set().union(*split).difference(self.known))
         part, size = [], 0
         for word in new:
             part.append(word)
@@ -205,7 +212,8 @@ class PieceEncoder:
                 part, size = [], 0
         if part:
             self._add_words(part)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4") for words in split]
+        known = self.known
+        return [np.frombuffer(b"".join([known[i] if type(i) is str else i for i in ids]), "<i4") for ids in split]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text of piece ids."""
@@ -232,6 +240,7 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if model_file not in _encoders:
             word_hashes.clear()  # of earlier work in this process
+            pa.default_memory_pool().release_unused()
             _encoders[model_file] = PieceEncoder(model_file)
         encoder = _encoders[model_file]
         for doc_ids, texts in row_slices(batches, TEXTS_AT_ONCE):
