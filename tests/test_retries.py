@@ -9,6 +9,7 @@ import random
 import pytest
 
 import model
+from ticklake.operators import retries
 from ticklake.operators.retries import identified_ticks, without_retries
 from ticklake.plans import streams
 from ticklake.schemas import MESSAGE_SCHEMA
@@ -96,3 +97,14 @@ def test_given_topic(spark, small_dir, odd_dir):
                 if before is None or m["timestamp"] - before["timestamp"] > dt.timedelta(seconds=60)]
         expected = sorted((r["partition"], r["offset"]) for r in model.silver([model.decode(m) for m in kept]))
         assert places(streams.silver_without_retries_stream(spark, folder)) == expected
+
+
+def test_only_messages_that_repeat_are_sorted(spark, monkeypatch):
+    # Made-up messages: 40 that come once, and one that comes three times within a minute.
+    body = lambda i: json.dumps({"event_id": f"E{i}", "symbol": "QRTZ", "price": 1.5}).encode()
+    rows = [{"key": b"QRTZ", "value": body(min(i, 40)), "topic": "t", "partition": 0, "offset": i, "timestamp": START + dt.timedelta(seconds=i)} for i in range(43)]
+    compared, first_copies = [], retries._first_copies
+    monkeypatch.setattr(retries, "_first_copies", lambda ticks, seconds: compared.extend(places(ticks)) or first_copies(ticks, seconds))
+    kept = places(without_retries(identified_ticks(frame(spark, rows))))
+    assert sorted(compared) == [(0, 40), (0, 41), (0, 42)]
+    assert kept == [(0, i) for i in range(41)]
