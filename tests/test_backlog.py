@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ticklake.plans import monitor, streams
 from ticklake.sources.tables import read_messages
+from ticklake.streaming import consumer
 from ticklake.streaming.consumer import LayerWriter
 
 JOBS = [
@@ -38,3 +40,11 @@ def test_small_files_share_a_micro_batch(spark, backlog, small_dir, monkeypatch,
     monkeypatch.setattr(LayerWriter, "_write", lambda self, spark, decoded, i: written.append(decoded.count()) or write(self, spark, decoded, i))
     job(spark, backlog)
     assert written == [read_messages(spark, small_dir).count()]
+
+
+def test_no_task_takes_more_than_its_share(spark, monkeypatch):
+    monkeypatch.setattr(consumer, "ROWS_PER_TASK", 100)
+    messages = spark.range(2000).select(F.lit(0).alias("partition"), F.col("id").alias("offset")).coalesce(1)
+    spread = consumer.spread_messages(messages)
+    sizes = [r[0] for r in spread.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 200
