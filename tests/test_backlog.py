@@ -9,6 +9,7 @@ from ticklake.plans import monitor, streams
 from ticklake.sources.tables import read_messages
 from ticklake.streaming import consumer
 from ticklake.streaming.consumer import LayerWriter
+from ticklake.streaming.layers import LayerPaths
 
 JOBS = [
     streams.contract_checks_stream,
@@ -48,3 +49,19 @@ def test_no_task_takes_more_than_its_share(spark, monkeypatch):
     spread = consumer.spread_messages(messages)
     sizes = [r[0] for r in spread.groupBy(F.spark_partition_id()).count().select("count").collect()]
     assert sum(sizes) == 2000 and max(sizes) < 200
+
+
+def test_a_micro_batch_is_read_once_whatever_its_sinks(spark, small_dir, tmp_path):
+    messages, reads = read_messages(spark, small_dir).where("offset % 25 = 0"), spark.sparkContext.accumulator(0)
+    columns, n = messages.columns, messages.count()
+
+    def counted(value):
+        reads.add(1)
+        return value
+
+    seen = []
+    sink = lambda rows, _: seen.append((rows.columns, rows.exceptAll(messages).count(), rows.count()))
+    batch = messages.withColumn("value", F.udf(counted, "binary")("value"))
+    LayerWriter(LayerPaths(str(tmp_path)), on_messages=[sink, sink])(batch, 0)
+    assert seen == [(columns, 0, n)] * 2
+    assert reads.value == n
