@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ticklake.plans import monitor, streams
 from ticklake.sources.tables import read_messages
-from ticklake.streaming import consumer
+from ticklake.streaming import consumer, layers
 from ticklake.streaming.consumer import LayerWriter
-from ticklake.streaming.layers import LayerPaths
+from ticklake.streaming.layers import LayerPaths, Snapshot
 
 JOBS = [
     streams.contract_checks_stream,
@@ -65,3 +65,12 @@ def test_a_micro_batch_is_read_once_whatever_its_sinks(spark, small_dir, tmp_pat
     LayerWriter(LayerPaths(str(tmp_path)), on_messages=[sink, sink])(batch, 0)
     assert seen == [(columns, 0, n)] * 2
     assert reads.value == n
+
+
+def test_a_snapshot_lists_each_layer_once(spark, small_dir, tmp_path, monkeypatch):
+    paths = LayerPaths(str(tmp_path))
+    LayerWriter(paths)(read_messages(spark, small_dir).where("offset % 25 = 0"), 0)
+    listed, read = [], layers.read_folders
+    monkeypatch.setattr(layers, "read_folders", lambda spark, folders, schema: listed.append(folders) or read(spark, folders, schema))
+    monitor.refresh_dashboard(Snapshot(spark, paths), str(tmp_path / "dashboard"))
+    assert len(listed) == 3
