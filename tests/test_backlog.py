@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticklake.plans import monitor, streams
+from ticklake.sinks.tables import write_folders
 from ticklake.sources.tables import read_messages
 from ticklake.streaming import consumer, layers
 from ticklake.streaming.consumer import LayerWriter
@@ -74,3 +75,10 @@ def test_a_snapshot_lists_each_layer_once(spark, small_dir, tmp_path, monkeypatc
     monkeypatch.setattr(layers, "read_folders", lambda spark, folders, schema: listed.append(folders) or read(spark, folders, schema))
     monitor.refresh_dashboard(Snapshot(spark, paths), str(tmp_path / "dashboard"))
     assert len(listed) == 3
+
+
+def test_a_large_folder_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(1_200_000).select(F.lit("ATLX").alias("exchange"), F.col("id").alias("offset"))
+    write_folders(rows, str(tmp_path / "rows"), ["exchange"])
+    files = spark.read.parquet(str(tmp_path / "rows")).groupBy("_metadata.file_path").count().select("count").collect()
+    assert sum(r[0] for r in files) == 1_200_000 and max(r[0] for r in files) < 600_000
