@@ -9,9 +9,11 @@ from ticklake.plans import monitor, streams
 from ticklake.sinks.tables import write_folders
 from ticklake.sources.tables import read_messages
 from ticklake.streaming import consumer, layers
-from ticklake.streaming.consumer import LayerWriter
+from ticklake.streaming.consumer import LayerWriter, cached
 from ticklake.streaming.layers import LayerPaths, Snapshot
 
+COMPRESSED = "spark.sql.inMemoryColumnarStorage.compressed"
+
 JOBS = [
     streams.contract_checks_stream,
     monitor.dashboard_refresh,
@@ -82,3 +84,18 @@ def test_a_large_folder_is_written_by_several_tasks(spark, tmp_path):
     write_folders(rows, str(tmp_path / "rows"), ["exchange"])
     files = spark.read.parquet(str(tmp_path / "rows")).groupBy("_metadata.file_path").count().select("count").collect()
     assert sum(r[0] for r in files) == 1_200_000 and max(r[0] for r in files) < 600_000
+
+
+def test_cached_rows_are_not_compressed(spark):
+    seen = []
+
+    class Rows:
+        sparkSession = spark
+
+        def persist(self):
+            seen.append(spark.conf.get(COMPRESSED))
+            return self
+
+    before = spark.conf.get(COMPRESSED, None)
+    cached(Rows())
+    assert seen == ["false"] and spark.conf.get(COMPRESSED, None) == before
