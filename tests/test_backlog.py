@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ticklake.plans import monitor, streams
-from ticklake.sinks.tables import write_folders
+from ticklake.sinks.tables import LISTING_TASKS, read_folders, write_folders
 from ticklake.sources.tables import read_messages
 from ticklake.streaming import consumer, layers
 from ticklake.streaming.consumer import LayerWriter, cached
@@ -86,6 +88,22 @@ def test_a_large_folder_is_written_by_several_tasks(spark, tmp_path):
     assert sum(r[0] for r in files) == 1_200_000 and max(r[0] for r in files) < 600_000
 
 
+def test_few_tasks_list_many_folders(spark, tmp_path):
+    folders = [f"{tmp_path}/{i}" for i in range(40)]
+    for i, folder in enumerate(folders):
+        (tmp_path / str(i)).mkdir()
+        pq.write_table(pa.table({"n": pa.array([i], pa.int64())}), f"{folder}/part.parquet")
+    context, before = spark.sparkContext, spark.conf.get(LISTING_TASKS, None)
+    context.setJobGroup("listing", "list the folders")
+    rows = read_folders(spark, folders, "n long")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * context.defaultParallelism < 40
+    assert spark.conf.get(LISTING_TASKS, None) == before
+    assert sorted(r.n for r in rows.collect()) == list(range(40))
+
+
 def test_cached_rows_are_not_compressed(spark):
     seen = []
 
